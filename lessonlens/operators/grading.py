@@ -105,6 +105,36 @@ def issued_with_key(final: DataFrame, keys: DataFrame) -> DataFrame:
     return final.join(keys, QUESTION_WITH_TYPE, "inner")
 
 
+def keyed_final_answers(records: DataFrame, keys: DataFrame, pick: str = GREATEST) -> DataFrame:
+    """Issued final answers with their key text: one scan, one join, one aggregate.
+
+    Equal to ``issued_with_key(final_answer(unified_answers(...)), keys)``.
+    Answers of types 301-305 and paper-test answers (311) are read in one
+    pass and joined to the keys on the question; a paper answer takes the
+    key's type, a direct answer must carry it. The choice of one answer per
+    student is then a grouped max over rows that all share the question and
+    type, so filtering before choosing changes nothing, and repeated rows need
+    no separate distinct step: max is the same with or without them.
+    """
+    lo, hi = codes.QUESTION_TYPES[0], codes.QUESTION_TYPES[-1]
+    t = F.col("interact_type")
+    answers = (_valid_answers(records)
+               .filter(t.between(lo, hi) | (t == codes.PAPER_TEST_TYPE))
+               .select(*QUESTION_KEY, "interact_type", "student_id", "answer", "answer_time"))
+    joined = answers.join(keys, QUESTION_KEY, "inner")
+    issued = joined.filter((t == codes.PAPER_TEST_TYPE) | (t == F.col("question_type")))
+    group = QUESTION_WITH_TYPE + ["student_id"]
+    if pick == GREATEST:
+        chosen = issued.groupBy(*group).agg(F.max("answer").alias("answer"),
+                                            F.max("right_answer").alias("right_answer"))
+    else:
+        chosen = (issued.groupBy(*group)
+                  .agg(F.max(F.struct("answer_time", "answer")).alias("_best"),
+                       F.max("right_answer").alias("right_answer"))
+                  .select(*group, F.col("_best.answer").alias("answer"), "right_answer"))
+    return chosen.select(*group, "answer", "right_answer")
+
+
 def issued_question_answers(issued_keyed: DataFrame) -> DataFrame:
     return issued_keyed.drop("right_answer")
 

@@ -1,11 +1,14 @@
 """All metrics of one ``records`` input, each built once.
 
 ``LessonMetrics`` wires the operators together. Every intermediate is a
-cached property, so a report that needs the answer keys in three places
-refers to one logical subplan; Spark then computes its shuffle once and
-reuses it (``ReusedExchange``) within a query. Nothing is collected to the
-driver and nothing is persisted here: callers that run several reports over
-one input (the streaming jobs) persist ``records`` themselves.
+cached property built once per instance. Nothing is collected to the driver.
+
+With ``persist=True`` the intermediates that several reports share (answer
+keys, keyed final answers, the roster, replies per student, evaluations,
+counts per course) are persisted on first use, so writing all eight reports
+of one batch computes each of them once; ``release()`` frees them. These are
+aggregates, far smaller than the records they come from. Without it (one
+report per query) nothing is persisted.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from lessonlens.operators import engagement, feedback, grading
@@ -51,14 +55,30 @@ class ReportOptions:
 class LessonMetrics:
     """Metrics and reports over a DataFrame with the lesson_records schema."""
 
-    def __init__(self, records: DataFrame, options: ReportOptions | None = None):
+    def __init__(self, records: DataFrame, options: ReportOptions | None = None,
+                 persist: bool = False):
         self.records = records
         self.options = options or ReportOptions()
+        self.persist = persist
+        self._persisted: list[DataFrame] = []
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.persist:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Unpersist what ``persist=True`` kept."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     # Attendance and engagement.
     @cached_property
     def roster(self) -> DataFrame:
-        return engagement.roster(self.records)
+        return self._shared(engagement.roster(self.records))
 
     @cached_property
     def sign_in_count(self) -> DataFrame:
@@ -85,8 +105,8 @@ class LessonMetrics:
 
     @cached_property
     def course_denominators(self) -> DataFrame:
-        return reports.course_denominators(self.sign_in_count, self.interactions,
-                                           self.question_counts)
+        return self._shared(reports.course_denominators(self.sign_in_count, self.interactions,
+                                                        self.question_counts))
 
     @cached_property
     def unified_replies(self) -> DataFrame:
@@ -94,7 +114,7 @@ class LessonMetrics:
 
     @cached_property
     def student_replies_by_type(self) -> DataFrame:
-        return engagement.student_replies_by_type(self.unified_replies)
+        return self._shared(engagement.student_replies_by_type(self.unified_replies))
 
     @cached_property
     def responders_by_type(self) -> DataFrame:
@@ -120,7 +140,7 @@ class LessonMetrics:
     # Grading.
     @cached_property
     def answer_key(self) -> DataFrame:
-        return grading.answer_key(self.records, self.options.pick)
+        return self._shared(grading.answer_key(self.records, self.options.pick))
 
     @cached_property
     def question_counts(self) -> DataFrame:
@@ -140,7 +160,8 @@ class LessonMetrics:
 
     @cached_property
     def issued_with_key(self) -> DataFrame:
-        return grading.issued_with_key(self.final_answer, self.answer_key)
+        return self._shared(grading.keyed_final_answers(self.records, self.answer_key,
+                                                        self.options.pick))
 
     @cached_property
     def issued_question_answers(self) -> DataFrame:
@@ -207,7 +228,7 @@ class LessonMetrics:
 
     @cached_property
     def evaluation_rows(self) -> DataFrame:
-        return feedback.evaluation_rows(self.records)
+        return self._shared(feedback.evaluation_rows(self.records))
 
     @cached_property
     def class_evaluation(self) -> DataFrame:
@@ -225,10 +246,10 @@ class LessonMetrics:
     @cached_property
     def class_summary(self) -> DataFrame:
         return reports.class_summary(
-            self.course_denominators, self.most_ignored_type, self.class_objective_accuracy,
-            self.class_subjective_completion, self.class_focus_rate,
-            self.composite_correct_rate, self.class_evaluation, self.preview_rate,
-            self.review_rate)
+            self.sign_in_count, self.interactions, self.question_counts,
+            self.most_ignored_type, self.correct_objective_answers,
+            self.issued_question_answers, self.responders_by_type, self.marking_totals,
+            self.class_evaluation, feedback.poll_rates(self.latest_poll_answer))
 
     @cached_property
     def top_perception_tags(self) -> DataFrame:
@@ -248,12 +269,14 @@ class LessonMetrics:
 
     @cached_property
     def question_rates(self) -> DataFrame:
-        return reports.question_rates(self.question_accuracy, self.question_completion)
+        return reports.question_rates(self.correct_objective_answers,
+                                      self.issued_question_answers, self.sign_in_count)
 
     @cached_property
     def student_summary(self) -> DataFrame:
-        return reports.student_summary(self.student_focus_rate, self.student_objective_accuracy,
-                                       self.student_self_mark, self.roster)
+        return reports.student_summary(self.student_replies_by_type,
+                                       self.correct_objective_answers, self.student_self_mark,
+                                       self.roster, self.interactions, self.question_counts)
 
     @cached_property
     def personal_development(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens import codes
+from lessonlens.functions.rates import percent_rate
 from lessonlens.operators import engagement, feedback, grading
 from lessonlens.operators.base import (
     QUESTION_WITH_TYPE,
@@ -41,12 +42,15 @@ DEVELOPMENT_COLUMNS = ["v_tid", "ui_student_id", "v_subject_name", "v_json", "dt
 
 
 def gather_by_key(keys: list[str], parts: list[tuple[DataFrame, dict[str, Column]]],
-                  types: dict[str, str]) -> DataFrame:
-    """Union inputs that each hold at most one row per key, then group once.
+                  types: dict[str, str], sums: frozenset[str] = frozenset()) -> DataFrame:
+    """Union inputs that fill different columns, then group once by ``keys``.
 
     ``parts`` pairs each input with the output columns it fills; every other
-    output column is null in that input. Grouping takes ``max``, which is the
-    one non-null value per key and column.
+    output column is null in that input. Columns named in ``sums`` are
+    summed, so detail rows (one per correct answer, say) count themselves
+    into the same aggregate; the rest take ``max``, the one value an input
+    with at most one row per key holds. This is one shuffle with a map-side
+    partial step, however many inputs there are.
     """
     names = list(types)
     frames = []
@@ -58,7 +62,8 @@ def gather_by_key(keys: list[str], parts: list[tuple[DataFrame, dict[str, Column
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
-    return union.groupBy(*keys).agg(*[F.max(n).alias(n) for n in names])
+    return union.groupBy(*keys).agg(*[(F.sum(n) if n in sums else F.max(n)).cast(types[n]).alias(n)
+                                      for n in names])
 
 
 def course_denominators(sign_ins: DataFrame, interactions: DataFrame,
@@ -77,73 +82,107 @@ def course_denominators(sign_ins: DataFrame, interactions: DataFrame,
                                            "subjective_questions")])
 
 
-def class_summary(denominators: DataFrame, most_ignored: DataFrame, objective: DataFrame,
-                  subjective: DataFrame, focus: DataFrame, composite: DataFrame,
-                  evaluation: DataFrame, preview: DataFrame, review: DataFrame) -> DataFrame:
-    """The tb_teach report: one 17-column row per course with a sign-in."""
+def _product(*cols: Column) -> Column:
+    out = F.coalesce(cols[0], F.lit(0)).cast("long")
+    for c in cols[1:]:
+        out = out * F.coalesce(c, F.lit(0)).cast("long")
+    return out
+
+
+def class_summary(sign_ins: DataFrame, interactions: DataFrame, counts: DataFrame,
+                  most_ignored: DataFrame, correct: DataFrame, issued: DataFrame,
+                  responders: DataFrame, totals: DataFrame, evaluation: DataFrame,
+                  polls: DataFrame) -> DataFrame:
+    """The tb_teach report: one 17-column row per course with a sign-in.
+
+    Numerators and denominators of every class rate are gathered into one
+    row per course first (correct answers and subjective answers count
+    themselves in), and the rates are computed on that row, so no rate needs
+    its own join with the denominators.
+    """
+    one = F.lit(1)
     types = {"n": "int", "i": "int", "o": "int", "s": "int", "ig_type": "int",
-             "ig_missing": "int", "obj": "double", "subj": "double", "focus": "double",
-             "comp": "double", "marks": "int", "t_avg": "double", "s_avg": "double",
-             "pre": "double", "rev": "double"}
+             "ig_missing": "int", "r": "long", "done": "long", "replied": "long",
+             "marks": "int", "score": "double", "evals": "int", "t_avg": "double",
+             "s_avg": "double", "pre": "double", "rev": "double"}
     g = gather_by_key(
         ["course_id"],
-        [(denominators.filter(F.col("sign_ins") > 0),
-          {"n": F.col("sign_ins"), "i": F.col("interactions"),
-           "o": F.col("objective_questions"), "s": F.col("subjective_questions")}),
+        [(sign_ins, {"n": F.col("sign_ins")}),
+         (interactions, {"i": F.col("interactions")}),
+         (counts, {"o": F.col("objective"), "s": F.col("subjective")}),
          (most_ignored, {"ig_type": F.col("interact_type"), "ig_missing": F.col("missing")}),
-         (objective, {"obj": F.col("rate")}),
-         (subjective, {"subj": F.col("rate")}),
-         (focus, {"focus": F.col("focus_rate")}),
-         (composite, {"comp": F.col("rate")}),
-         (evaluation, {"marks": F.col("n"), "t_avg": F.col("teacher_avg"),
+         (correct, {"r": one}),
+         (issued.filter(F.col("question_type") == codes.SUBJECTIVE_TYPE), {"done": one}),
+         (responders, {"replied": F.col("responders")}),
+         (totals, {"marks": F.col("marks"), "score": F.col("score")}),
+         (evaluation, {"evals": F.col("n"), "t_avg": F.col("teacher_avg"),
                        "s_avg": F.col("self_avg")}),
-         (preview, {"pre": F.col("rate")}),
-         (review, {"rev": F.col("rate")})],
-        types)
-
-    def z(c: str, zero) -> Column:
-        return F.coalesce(F.col(c), F.lit(zero))
-
-    return (g.filter(F.col("n").isNotNull())
+         (polls, {"pre": F.col("preview"), "rev": F.col("review")})],
+        types, sums=frozenset({"r", "done", "replied"}))
+
+    def z(c, zero) -> Column:
+        return F.coalesce(c if isinstance(c, Column) else F.col(c), F.lit(zero))
+
+    n, i, o, s, r = (F.col(c) for c in ("n", "i", "o", "s", "r"))
+    objective = F.when(r.isNotNull(), percent_rate(r, _product(o, n)))
+    subjective = F.when(F.col("done").isNotNull(), percent_rate(F.col("done"), _product(s, n)))
+    focus = F.when(F.col("replied").isNotNull(), percent_rate(F.col("replied"), _product(i, n)))
+    composite = F.when(r.isNotNull(), percent_rate(
+        r * F.lit(10.0) + z("score", 0.0),
+        F.lit(10) * _product(o, n) + F.lit(10) * z("marks", 0).cast("long")))
+    return (g.filter(n.isNotNull())
             .select(F.col("course_id").alias("v_tid"),
                     z("i", 0).alias("ui_interaction_num"),
-                    F.col("n").alias("ui_student_sign"),
+                    n.alias("ui_student_sign"),
                     z("ig_type", -1).alias("ui_no_response"),
                     z("ig_missing", -1).alias("ui_no_response_count"),
                     z("o", 0).alias("ui_objective_question_num"),
-                    z("obj", 0.0).alias("ui_objective_question_right_ratio"),
-                    z("subj", 0.0).alias("ui_subjective_question_over_ratio"),
+                    z(objective, 0.0).alias("ui_objective_question_right_ratio"),
+                    z(subjective, 0.0).alias("ui_subjective_question_over_ratio"),
                     z("s", 0).alias("ui_subjective_question_num"),
-                    z("focus", 0.0).alias("focusRate"),
-                    z("comp", 0.0).alias("correctRate"),
+                    z(focus, 0.0).alias("focusRate"),
+                    z(composite, 0.0).alias("correctRate"),
                     z("t_avg", 0.0).alias("class_mark_avg"),
-                    z("marks", 0).alias("class_mark_stu_num"),
+                    z("evals", 0).alias("class_mark_stu_num"),
                     z("s_avg", 0.0).alias("oneself_mark_avg"),
-                    z("marks", 0).alias("oneself_mark_num"),
+                    z("evals", 0).alias("oneself_mark_num"),
                     z("pre", 0.0).alias("before_class_ratio"),
                     z("rev", 0.0).alias("after_class_ratio")))
 
 
-def student_summary(focus: DataFrame, accuracy: DataFrame, self_mark: DataFrame,
-                    roster: DataFrame) -> DataFrame:
+def student_summary(by_student: DataFrame, correct: DataFrame, self_mark: DataFrame,
+                    roster: DataFrame, interactions: DataFrame, counts: DataFrame) -> DataFrame:
     """The tb_student report: every (course, student) seen in any input.
 
-    The name is the greatest non-null roster name, or "" for a student who
-    never signed in.
+    Reply counts, correct answers, the self mark and the name are gathered
+    into one row per student; the course's I and O are then attached once
+    (salted, since one lesson may hold many students). The name is the
+    greatest non-null roster name, or "" for a student who never signed in.
     """
     g = gather_by_key(
         ["course_id", "student_id"],
-        [(focus, {"focus": F.col("focus_rate")}),
-         (accuracy, {"acc": F.col("rate")}),
+        [(by_student, {"times": F.col("times")}),
+         (correct, {"correct": F.lit(1)}),
          (self_mark, {"self": F.col("self_mark")}),
          (roster, {"name": F.col("student_name")})],
-        {"focus": "double", "acc": "double", "self": "double", "name": "string"})
-    return g.select(F.col("course_id").alias("v_tid"),
-                    F.col("student_id").alias("ui_student_id"),
-                    F.coalesce(F.col("focus"), F.lit(0.0)).alias("stu_focusRate"),
-                    F.coalesce(F.col("acc"), F.lit(0.0)).alias("objective_correctRate"),
-                    F.coalesce(F.col("self"), F.lit(0.0)).alias("self_mark"),
-                    F.coalesce(F.col("name"), F.lit("")).alias("v_student_name"))
+        {"times": "long", "correct": "long", "self": "double", "name": "string"},
+        sums=frozenset({"times", "correct"}))
+    per_course = gather_by_key(
+        ["course_id"],
+        [(interactions, {"i": F.col("interactions")}),
+         (counts, {"o": F.col("objective")})],
+        {"i": "int", "o": "int"})
+    joined = attach_per_course(g, per_course)
+    focus = F.when(F.col("times").isNotNull(),
+                   percent_rate(F.col("times"), F.coalesce(F.col("i"), F.lit(0))))
+    accuracy = F.when(F.col("correct").isNotNull(),
+                      percent_rate(F.col("correct"), F.coalesce(F.col("o"), F.lit(0))))
+    return joined.select(F.col("course_id").alias("v_tid"),
+                         F.col("student_id").alias("ui_student_id"),
+                         F.coalesce(focus, F.lit(0.0)).alias("stu_focusRate"),
+                         F.coalesce(accuracy, F.lit(0.0)).alias("objective_correctRate"),
+                         F.coalesce(F.col("self"), F.lit(0.0)).alias("self_mark"),
+                         F.coalesce(F.col("name"), F.lit("")).alias("v_student_name"))
 
 
 def _report_question(df: DataFrame) -> list[Column]:
@@ -184,11 +223,21 @@ def matching_mistake_histogram(mistakes: DataFrame) -> DataFrame:
                           F.col("mistakes").alias("ui_mistake_num"), "ui_mistake_sut_num")
 
 
-def question_rates(accuracy: DataFrame, completion: DataFrame) -> DataFrame:
-    """The tb_question_correct report: accuracy and completion in one column."""
-    both = accuracy.unionByName(completion)
-    return both.select(*_report_question(both),
-                       F.coalesce(F.col("rate"), F.lit(0.0)).alias("finishRate_correctRate"))
+def question_rates(correct: DataFrame, issued: DataFrame, sign_ins: DataFrame) -> DataFrame:
+    """The tb_question_correct report: accuracy and completion in one column.
+
+    Correct objective answers and answers to subjective questions are
+    counted per question in one aggregate (their types never overlap), then
+    the course's sign-ins are attached once.
+    """
+    counted = (correct.select(*QUESTION_WITH_TYPE)
+               .unionByName(issued.filter(F.col("question_type") == codes.SUBJECTIVE_TYPE)
+                            .select(*QUESTION_WITH_TYPE))
+               .groupBy(*QUESTION_WITH_TYPE).agg(count_as("_n")))
+    joined = attach_per_course(counted, sign_ins)
+    rate = percent_rate(F.col("_n"), F.coalesce(F.col("sign_ins"), F.lit(0)))
+    return joined.select(*_report_question(joined),
+                         F.coalesce(rate, F.lit(0.0)).alias("finishRate_correctRate"))
 
 
 def personal_development(records: DataFrame) -> DataFrame:

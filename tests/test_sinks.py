@@ -1,5 +1,7 @@
 """Report appends, keyed merges and the JDBC sink (embedded Derby, in process)."""
 
+import os
+
 import pytest
 
 from lessonlens.sinks.reports import (
@@ -80,3 +82,23 @@ def test_jdbc_sink_with_keys_adds_nothing_on_replay(spark, tmp_path):
                  "v_tid string, ui_perception_id int, v_perception_name string, "
                  "ui_perception_times int"))
     assert plain.read(spark, "tb_perception").count() == 1
+
+
+def test_batch_reports_over_staged_records_equal_direct_reports(spark, tmp_path):
+    from lessonlens.plans.model import LessonMetrics
+    from lessonlens.sources.tables import lesson_records
+    from lessonlens.streaming.batch import run_batch_reports
+
+    d = data_dir("odd")
+    sink = FileReportSink(str(tmp_path / "reports"))
+    written = run_batch_reports(lesson_records(spark, d), sink)
+    direct = LessonMetrics(lesson_records(spark, d)).reports()
+    assert written == list(direct)
+    for table, df in direct.items():
+        got = sink.read(spark, table).drop("batch_id")
+        assert sorted(map(tuple, got.collect()), key=repr) == \
+            sorted(map(tuple, df.collect()), key=repr), table
+    leftovers = [p for p in os.listdir(spark.sparkContext.getCheckpointDir().replace("file:", ""))
+                 if p.startswith("lessonlens-staged")]
+    assert all(not os.listdir(os.path.join(spark.sparkContext.getCheckpointDir()
+                                           .replace("file:", ""), p)) for p in leftovers)
