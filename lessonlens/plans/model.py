@@ -4,8 +4,8 @@
 cached property built once per instance. Nothing is collected to the driver.
 
 With ``persist=True`` the intermediates that several reports share (answer
-keys, keyed final answers, the roster, replies per student, evaluations,
-counts per course) are persisted on first use, so writing all eight reports
+keys, keyed final answers, the roster, replies per student, evaluations)
+are persisted on first use, so writing all eight reports
 of one batch computes each of them once; ``release()`` frees them. These are
 aggregates, far smaller than the records they come from. Without it (one
 report per query) nothing is persisted.
@@ -105,8 +105,8 @@ class LessonMetrics:
 
     @cached_property
     def course_denominators(self) -> DataFrame:
-        return self._shared(reports.course_denominators(self.sign_in_count, self.interactions,
-                                                        self.question_counts))
+        return reports.course_denominators(self.sign_in_count, self.interactions,
+                                           self.question_counts)
 
     @cached_property
     def unified_replies(self) -> DataFrame:

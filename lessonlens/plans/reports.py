@@ -8,6 +8,8 @@ chain of outer joins that would each shuffle every input again.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +61,9 @@ def gather_by_key(keys: list[str], parts: list[tuple[DataFrame, dict[str, Column
         for n in names:
             cols.append((filled[n] if n in filled else F.lit(None)).cast(types[n]).alias(n))
         frames.append(df.select(*cols))
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
+    # Every frame has the same columns in the same order, so a positional
+    # union is exact and spares re-resolving names at each step.
+    union = functools.reduce(DataFrame.union, frames)
     return union.groupBy(*keys).agg(*[(F.sum(n) if n in sums else F.max(n)).cast(types[n]).alias(n)
                                       for n in names])
 

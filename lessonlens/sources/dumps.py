@@ -105,6 +105,20 @@ def _block_ok(b: Column) -> Column:
     return b.isNotNull() & b[CORRUPT].isNull() & rows_ok
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores when the input has fewer splits.
+
+    Parsing is per line and costly, so a batch of a few large files (or one
+    unsplittable row group) would otherwise parse on a handful of cores.
+    Inputs that already have at least as many partitions as cores, as any
+    large input does, are left alone: no shuffle is added.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_envelopes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_blocks`` (parsed blocks with parsed rows) and ``_flattenable``.
 
@@ -113,6 +127,7 @@ def parse_envelopes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     row is an object (or a string holding one) and every number field holds
     a number or numeric text.
     """
+    lines = spread_lines(lines)
     env = F.from_json(F.col(line_col), ENVELOPE_SCHEMA, JSON_OPTIONS)
 
     def parse_block(text: Column) -> Column:
@@ -161,8 +176,11 @@ def typed_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
     Returns ``keep`` columns, ``block_no``, ``row_no`` and the 25 record
     columns. Absent numbers read as 0, absent texts as null.
     """
-    blocks = (parsed.filter(F.col("_flattenable"))
-              .select(*keep, F.posexplode("_blocks").alias("block_no", "_block")))
+    # Exploding a null array gives no rows, so unflattenable lines drop out
+    # without a filter; a filter here would be pushed below the parsing
+    # projection and parse every line again to evaluate it.
+    usable = F.when(F.col("_flattenable"), F.col("_blocks"))
+    blocks = parsed.select(*keep, F.posexplode(usable).alias("block_no", "_block"))
     rows = blocks.select(*keep, "block_no", "_block",
                          F.posexplode(F.col("_block.rows")).alias("row_no", "_row"))
     fields = _record_fields(F.col("_row"))
@@ -200,8 +218,9 @@ def envelope_unnest(lines: DataFrame, line_col: str = "line",
     when absent or null).
     """
     keep = list(keep or [])
-    parsed = parse_envelopes(lines, line_col).filter(F.col("_envelope_ok"))
-    blocks = parsed.select(*keep, F.posexplode("_blocks").alias("block_no", "_block"))
+    parsed = parse_envelopes(lines, line_col)
+    usable = F.when(F.col("_envelope_ok"), F.col("_blocks"))
+    blocks = parsed.select(*keep, F.posexplode(usable).alias("block_no", "_block"))
     return blocks.select(
         *keep, F.col("block_no").cast("int").alias("block_no"),
         F.col("_block.table_name").alias("table_name"),
