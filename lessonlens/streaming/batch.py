@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from lessonlens.plans.model import LessonMetrics, ReportOptions
 from lessonlens.plans.staging import stage_records
 from lessonlens.session import checkpoint_root
+from lessonlens.streaming.jobs import write_reports
 
 
 def _remove(spark, path: str) -> None:
@@ -24,7 +25,8 @@ def _remove(spark, path: str) -> None:
 
 
 def run_batch_reports(records: DataFrame, sink, options: ReportOptions | None = None,
-                      batch_id: int = 0, stage: bool = True) -> list[str]:
+                      batch_id: int = 0, stage: bool = True,
+                      concurrent_writes: int = 8) -> list[str]:
     """Append the eight reports of ``records`` to ``sink``; returns the tables written."""
     spark = records.sparkSession
     staged_path = None
@@ -32,11 +34,10 @@ def run_batch_reports(records: DataFrame, sink, options: ReportOptions | None =
         staged_path = f"{checkpoint_root(spark)}/lessonlens-staged/{uuid.uuid4().hex}"
         records = stage_records(records, staged_path)
     metrics = LessonMetrics(records, options, persist=True)
-    written = []
     try:
-        for table, report in metrics.reports().items():
-            sink.append(table, report, batch_id)
-            written.append(table)
+        reports = metrics.reports()
+        write_reports(reports, sink, batch_id, concurrent_writes)
+        written = list(reports)
     finally:
         metrics.release()
         if staged_path is not None:
