@@ -49,6 +49,16 @@ def table_rows(
     return records.filter(cond).select(*cols)
 
 
+def type_code_filter(df: DataFrame, type_codes, column: str = "interact_type") -> DataFrame:
+    """Rows whose type code is in ``type_codes`` (a null code never matches)."""
+    return df.filter(F.col(column).isin(list(type_codes)))
+
+
+def valid_submission_filter(df: DataFrame) -> DataFrame:
+    """Rows submitted for real (submit_type 1); drafts and withdrawals drop out."""
+    return df.filter(F.col("submit_type") == 1)
+
+
 def count_as(name: str):
     """``count(*)`` as an int column, the type every report uses for counts."""
     return F.count(F.lit(1)).cast("int").alias(name)

@@ -8,12 +8,12 @@ lesson holding a large share of all rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlens import codes
 from lessonlens.functions.rates import percent_rate, percent_rate_sql
-from lessonlens.operators.base import attach_per_course, count_as, table_rows
+from lessonlens.operators.base import attach_per_course, count_as, table_rows, type_code_filter
 
 
 def roster(records: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def sign_in_count(roster_df: DataFrame) -> DataFrame:
 
 def interaction_count(records: DataFrame) -> DataFrame:
     """I: distinct (process, interaction, type) of counted types per course."""
-    issued = (table_rows(records, codes.ISSUE_TABLES,
-                         ["course_id", "process_no", "interact_no", "interact_type"])
-              .filter(F.col("interact_type").isin(list(codes.COUNTED_TYPES)))
-              .distinct())
+    issued = type_code_filter(
+        table_rows(records, codes.ISSUE_TABLES,
+                   ["course_id", "process_no", "interact_no", "interact_type"]),
+        codes.COUNTED_TYPES).distinct()
     return issued.groupBy("course_id").agg(count_as("interactions"))
 
 
@@ -50,6 +50,24 @@ def exam_adjusted_interactions(interactions: DataFrame, exams: DataFrame) -> Dat
                     .cast("int").alias("interactions")))
 
 
+def reply_type(include_exams: bool = False) -> Column:
+    """The interaction type a reply counts under, or null when it does not count.
+
+    Evaluations count as type 111 and group contributions and evaluations as
+    411, whatever type they carry; replies of the five reply tables count
+    under their own type when it is a counted one. With ``include_exams``,
+    exam replies of types 601-607 fold into one exam type, 600.
+    """
+    t = F.col("table_name")
+    raw = F.col("interact_type")
+    lo, hi = codes.EXAM_REPLY_TYPES
+    kind = (F.when(t == codes.EVALUATE, F.lit(codes.EVALUATE_TYPE))
+            .when(t.isin(codes.GROUP_CONTRIBUTION, codes.GROUP_EVALUATE), F.lit(codes.GROUP_TYPE)))
+    if include_exams:
+        kind = kind.when(t == codes.EXAM_REPLY, F.when(raw.between(lo, hi), F.lit(codes.EXAM_TYPE)))
+    return kind.otherwise(F.when(raw.isin(list(codes.COUNTED_TYPES)), raw))
+
+
 def unified_replies(records: DataFrame, include_exams: bool = False) -> DataFrame:
     """Distinct (course, process, interaction, type, student) replies.
 
@@ -57,7 +75,6 @@ def unified_replies(records: DataFrame, include_exams: bool = False) -> DataFram
     (type 111), group contributions and evaluations (type 411) and, with
     ``include_exams``, exam replies of types 601-607 folded into 600.
     """
-    t = F.col("table_name")
     tables = list(codes.REPLY_TABLES) + [codes.EVALUATE, codes.GROUP_CONTRIBUTION,
                                          codes.GROUP_EVALUATE]
     if include_exams:
@@ -66,15 +83,8 @@ def unified_replies(records: DataFrame, include_exams: bool = False) -> DataFram
                       ["table_name", "course_id", "process_no", "interact_no", "interact_type",
                        "student_id"],
                       require=("course_id", "student_id"))
-    raw = F.col("interact_type")
-    lo, hi = codes.EXAM_REPLY_TYPES
-    kind = (F.when(t == codes.EVALUATE, F.lit(codes.EVALUATE_TYPE))
-            .when(t.isin(codes.GROUP_CONTRIBUTION, codes.GROUP_EVALUATE), F.lit(codes.GROUP_TYPE))
-            .when(t == codes.EXAM_REPLY,
-                  F.when(raw.between(lo, hi), F.lit(codes.EXAM_TYPE)))
-            .otherwise(F.when(raw.isin(list(codes.COUNTED_TYPES)), raw)))
     return (rows.select("course_id", "process_no", "interact_no",
-                        kind.alias("interact_type"), "student_id")
+                        reply_type(include_exams).alias("interact_type"), "student_id")
             .filter(F.col("interact_type").isNotNull())
             .distinct())
 

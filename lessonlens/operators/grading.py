@@ -21,6 +21,7 @@ from lessonlens.operators.base import (
     attach_per_course,
     count_as,
     table_rows,
+    valid_submission_filter,
 )
 from lessonlens.operators.engagement import SIGN_IN_COUNT_SQL
 
@@ -58,11 +59,11 @@ def question_counts(keys: DataFrame) -> DataFrame:
 
 
 def _valid_answers(records: DataFrame) -> DataFrame:
-    return (table_rows(records, codes.PRACTISE_REPLY,
-                       QUESTION_KEY + ["interact_type", "student_id", "answer", "answer_time",
-                                       "submit_type"],
-                       require=("course_id", "student_id"))
-            .filter(F.col("submit_type") == codes.VALID_SUBMISSION))
+    return valid_submission_filter(
+        table_rows(records, codes.PRACTISE_REPLY,
+                   QUESTION_KEY + ["interact_type", "student_id", "answer", "answer_time",
+                                   "submit_type"],
+                   require=("course_id", "student_id")))
 
 
 def paper_answer_resolution(records: DataFrame, keys: DataFrame) -> DataFrame:

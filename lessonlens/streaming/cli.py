@@ -33,19 +33,27 @@ def load_config(conf_dir: str, env: str) -> dict:
         return json.load(fh)
 
 
-def run_until_stopped(query, stop_file: str, poll_seconds: float = 5.0) -> None:
+def path_exists(spark, path: str) -> bool:
+    """Whether a path exists, on whatever file system its URI names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def run_until_stopped(spark, query, stop_file: str, poll_seconds: float = 5.0) -> None:
     """Wait for the query; stop it after the current batch on a signal or stop file."""
     stop = threading.Event()
 
     def on_signal(signum, frame):
         stop.set()
 
-    for sig in (signal.SIGTERM, signal.SIGINT):
-        signal.signal(sig, on_signal)
+    if threading.current_thread() is threading.main_thread():
+        for sig in (signal.SIGTERM, signal.SIGINT):
+            signal.signal(sig, on_signal)
     while query.isActive and not stop.is_set():
         if query.awaitTermination(poll_seconds):
             break
-        if os.path.exists(stop_file):
+        if path_exists(spark, stop_file):
             stop.set()
     if query.isActive:
         query.stop()
@@ -72,7 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     checkpoint = f"{root}/{app}/{args.env}/stream"
     query = start_lesson_stream(spark, conf["source_dir"], checkpoint, job,
                                 trigger={"processingTime": f"{conf.get('trigger_seconds', 10)} seconds"})
-    run_until_stopped(query, os.path.join(checkpoint, "STOP"))
+    run_until_stopped(spark, query, f"{checkpoint}/STOP")
 
 
 if __name__ == "__main__":
