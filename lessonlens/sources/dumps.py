@@ -252,11 +252,18 @@ def repeated_dump_lines(dumps: DataFrame) -> DataFrame:
     Order is (modified_at, file_path, line_no). The first delivery of each
     text is found with a grouped ``min`` over a struct in that order, which
     pre-aggregates map-side, so a text repeated many times (an error page, an
-    empty object) does not pile up in one task. Empty lines are ignored.
+    empty object) does not pile up in one task; each line then meets its
+    text's first delivery in a join. Empty lines are ignored.
+
+    Both sides need the digest of every line. When the cluster names a
+    checkpoint folder, the small (digest, ids) projection is checkpointed
+    there once, so the line texts are read and hashed once rather than twice.
     """
     keyed = (dumps.filter(F.length("line") > 0)
              .select("line_id", "modified_at", "file_path", "line_no",
                      line_digest(F.col("line")).alias("_digest")))
+    if keyed.sparkSession.sparkContext.getCheckpointDir():
+        keyed = keyed.checkpoint(eager=True)
     first = keyed.groupBy("_digest").agg(
         F.min(F.struct("modified_at", "file_path", "line_no", "line_id")).alias("_first"))
     return (keyed.join(first, "_digest")
@@ -269,20 +276,19 @@ def lesson_split_check(dumps: DataFrame) -> DataFrame:
 
     ``lines`` counts distinct texts holding a row of the course; ``files``
     counts distinct files of rows whose line holds one, so a line delivered
-    again adds a file but not a line. Distinct pairs are built first and
-    counted per course after, so a large lesson is never one task's work.
+    again adds a file but not a line. Both distinct counts are one aggregate:
+    Spark expands each row once per count, removes duplicates on the fine
+    key (course and text, or course and file) and only then counts per
+    course, so the lines are read and parsed once and a large lesson is
+    never one task's work.
     """
     lines = dumps.select("file_path", "line", line_digest(F.col("line")).alias("_digest"))
     records = flatten(lines, keep=["file_path", "_digest"]).records
-    pairs = (records.filter(F.col("course_id").isNotNull())
-             .select("course_id", "_digest", "file_path").distinct())
-    per_text = pairs.select("course_id", "_digest").distinct().groupBy("course_id").agg(
-        F.count(F.lit(1)).cast("int").alias("lines"))
-    per_file = pairs.select("course_id", "file_path").distinct().groupBy("course_id").agg(
-        F.count(F.lit(1)).cast("int").alias("files"))
-    return (per_text.filter(F.col("lines") >= 2)
-            .join(per_file, "course_id", "inner")
-            .select("course_id", "lines", "files"))
+    counted = (records.filter(F.col("course_id").isNotNull())
+               .groupBy("course_id")
+               .agg(F.count_distinct("_digest").cast("int").alias("lines"),
+                    F.count_distinct("file_path").cast("int").alias("files")))
+    return counted.filter(F.col("lines") >= 2)
 
 
 def text_batch_scan(spark: SparkSession, paths: list[str] | str) -> DataFrame:
