@@ -205,8 +205,11 @@ def flatten(lines: DataFrame, line_col: str = "line", keep: list[str] | None = N
     """
     keep = list(keep or [])
     parsed = parse_envelopes(lines, line_col)
-    quarantined = parsed.filter(~F.col("_flattenable")).select(*lines.columns)
-    return Flattened(typed_rows(parsed, keep), quarantined)
+    # As in typed_rows, a generator rather than a filter keeps the parse in
+    # one projection: a filter would be pushed below it and re-parse there.
+    marker = F.when(~F.col("_flattenable"), F.array(F.lit(True)))
+    quarantined = parsed.select(*lines.columns, F.explode(marker).alias("_set_aside"))
+    return Flattened(typed_rows(parsed, keep), quarantined.drop("_set_aside"))
 
 
 def envelope_unnest(lines: DataFrame, line_col: str = "line",
