@@ -27,18 +27,26 @@ def sign_in_count(roster_df: DataFrame) -> DataFrame:
     return roster_df.groupBy("course_id").agg(count_as("sign_ins"))
 
 
-def interaction_count(records: DataFrame) -> DataFrame:
-    """I: distinct (process, interaction, type) of counted types per course."""
-    issued = type_code_filter(
+def issued_interactions(records: DataFrame) -> DataFrame:
+    """Distinct (course, process, interaction, type) issued, counted types only."""
+    return type_code_filter(
         table_rows(records, codes.ISSUE_TABLES,
                    ["course_id", "process_no", "interact_no", "interact_type"]),
         codes.COUNTED_TYPES).distinct()
+
+
+def interaction_count(issued: DataFrame) -> DataFrame:
+    """I: distinct (process, interaction, type) of counted types per course."""
     return issued.groupBy("course_id").agg(count_as("interactions"))
 
 
-def exam_count(records: DataFrame) -> DataFrame:
-    """Distinct exam ids per course; a null id is one value of its own."""
-    exams = table_rows(records, codes.EXAM, ["course_id", "exam_id"]).distinct()
+def exam_ids(records: DataFrame) -> DataFrame:
+    """Distinct (course, exam id); a null id is one value of its own."""
+    return table_rows(records, codes.EXAM, ["course_id", "exam_id"]).distinct()
+
+
+def exam_count(exams: DataFrame) -> DataFrame:
+    """Distinct exam ids per course."""
     return exams.groupBy("course_id").agg(count_as("exams"))
 
 

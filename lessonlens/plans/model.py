@@ -84,13 +84,21 @@ class LessonMetrics:
     def sign_in_count(self) -> DataFrame:
         return engagement.sign_in_count(self.roster)
 
+    @cached_property
+    def issued_interactions(self) -> DataFrame:
+        return engagement.issued_interactions(self.records)
+
     @cached_property
     def interaction_count(self) -> DataFrame:
-        return engagement.interaction_count(self.records)
+        return engagement.interaction_count(self.issued_interactions)
+
+    @cached_property
+    def exam_ids(self) -> DataFrame:
+        return engagement.exam_ids(self.records)
 
     @cached_property
     def exam_count(self) -> DataFrame:
-        return engagement.exam_count(self.records)
+        return engagement.exam_count(self.exam_ids)
 
     @cached_property
     def exam_adjusted_interactions(self) -> DataFrame:
@@ -246,10 +254,11 @@ class LessonMetrics:
     @cached_property
     def class_summary(self) -> DataFrame:
         return reports.class_summary(
-            self.sign_in_count, self.interactions, self.question_counts,
+            self.roster, self.issued_interactions,
+            self.exam_ids if self.options.include_exams else None, self.answer_key,
             self.most_ignored_type, self.correct_objective_answers,
-            self.issued_question_answers, self.responders_by_type, self.marking_totals,
-            self.class_evaluation, feedback.poll_rates(self.latest_poll_answer))
+            self.issued_question_answers, self.student_replies_by_type, self.latest_marking,
+            self.evaluation_rows, self.latest_poll_answer)
 
     @cached_property
     def top_perception_tags(self) -> DataFrame:
@@ -274,9 +283,10 @@ class LessonMetrics:
 
     @cached_property
     def student_summary(self) -> DataFrame:
-        return reports.student_summary(self.student_replies_by_type,
-                                       self.correct_objective_answers, self.student_self_mark,
-                                       self.roster, self.interactions, self.question_counts)
+        return reports.student_summary(
+            self.student_replies_by_type, self.correct_objective_answers, self.student_self_mark,
+            self.roster, self.issued_interactions,
+            self.exam_ids if self.options.include_exams else None, self.answer_key)
 
     @cached_property
     def personal_development(self) -> DataFrame:

@@ -91,73 +91,100 @@ def _product(*cols: Column) -> Column:
     return out
 
 
-def class_summary(sign_ins: DataFrame, interactions: DataFrame, counts: DataFrame,
-                  most_ignored: DataFrame, correct: DataFrame, issued: DataFrame,
-                  responders: DataFrame, totals: DataFrame, evaluation: DataFrame,
-                  polls: DataFrame) -> DataFrame:
+def _interactions(i: Column, e: Column) -> Column:
+    """I: issued interactions plus exams, for courses with an issued interaction."""
+    return F.when(i.isNotNull(), i + F.coalesce(e, F.lit(0)))
+
+
+def class_summary(roster: DataFrame, issued: DataFrame, exams: DataFrame | None,
+                  keys: DataFrame, most_ignored: DataFrame, correct: DataFrame,
+                  answers: DataFrame, by_student: DataFrame, marks: DataFrame,
+                  evaluations: DataFrame, polls: DataFrame) -> DataFrame:
     """The tb_teach report: one 17-column row per course with a sign-in.
 
-    Numerators and denominators of every class rate are gathered into one
-    row per course first (correct answers and subjective answers count
-    themselves in), and the rates are computed on that row, so no rate needs
-    its own join with the denominators.
+    Every count behind the class metrics is a sum over rows that are already
+    distinct: roster rows (N), issued interactions (I) and exams, answer keys
+    (O and S), correct answers (R), subjective answers, (type, student) reply
+    pairs, latest marks, evaluations and poll answers. All of them count
+    themselves into one aggregate per course, with a map-side partial step,
+    and the rates and means are computed on that row. ``exams`` is given
+    when exams add to the interactions.
     """
     one = F.lit(1)
-    types = {"n": "int", "i": "int", "o": "int", "s": "int", "ig_type": "int",
-             "ig_missing": "int", "r": "long", "done": "long", "replied": "long",
-             "marks": "int", "score": "double", "evals": "int", "t_avg": "double",
-             "s_avg": "double", "pre": "double", "rev": "double"}
-    g = gather_by_key(
-        ["course_id"],
-        [(sign_ins, {"n": F.col("sign_ins")}),
-         (interactions, {"i": F.col("interactions")}),
-         (counts, {"o": F.col("objective"), "s": F.col("subjective")}),
-         (most_ignored, {"ig_type": F.col("interact_type"), "ig_missing": F.col("missing")}),
-         (correct, {"r": one}),
-         (issued.filter(F.col("question_type") == codes.SUBJECTIVE_TYPE), {"done": one}),
-         (responders, {"replied": F.col("responders")}),
-         (totals, {"marks": F.col("marks"), "score": F.col("score")}),
-         (evaluation, {"evals": F.col("n"), "t_avg": F.col("teacher_avg"),
-                       "s_avg": F.col("self_avg")}),
-         (polls, {"pre": F.col("preview"), "rev": F.col("review")})],
-        types, sums=frozenset({"r", "done", "replied"}))
+    qtype, itype, answer = F.col("question_type"), F.col("interact_type"), F.col("answer")
+
+    def flag(cond: Column) -> Column:
+        return F.when(cond, 1).otherwise(0)
+
+    types = {"n": "long", "i": "long", "e": "long", "o": "long", "s": "long",
+             "ig_type": "int", "ig_missing": "int", "r": "long", "done": "long",
+             "replied": "long", "marks": "long", "score": "double", "evals": "long",
+             "t_sum": "double", "s_sum": "double", "pre_n": "long", "pre_yes": "long",
+             "rev_n": "long", "rev_yes": "long"}
+    parts = [
+        (roster, {"n": one}),
+        (issued, {"i": one}),
+        (keys, {"o": flag(qtype.isin(list(codes.OBJECTIVE_TYPES))),
+                "s": flag(qtype == codes.SUBJECTIVE_TYPE)}),
+        (most_ignored, {"ig_type": itype, "ig_missing": F.col("missing")}),
+        (correct, {"r": one}),
+        (answers.filter(qtype == codes.SUBJECTIVE_TYPE), {"done": one}),
+        (by_student, {"replied": one}),
+        (marks, {"marks": one, "score": F.col("score")}),
+        (evaluations, {"evals": one, "t_sum": F.col("teacher_score"),
+                       "s_sum": F.col("self_score")}),
+        (polls, {"pre_n": flag(itype == codes.PREVIEW_POLL),
+                 "pre_yes": flag((itype == codes.PREVIEW_POLL) & (answer == codes.PREVIEW_YES)),
+                 "rev_n": flag(itype == codes.REVIEW_POLL),
+                 "rev_yes": flag((itype == codes.REVIEW_POLL) & (answer == codes.REVIEW_YES))}),
+    ]
+    if exams is not None:
+        parts.append((exams, {"e": one}))
+    g = gather_by_key(["course_id"], parts, types,
+                      sums=frozenset(types) - {"ig_type", "ig_missing"})
 
     def z(c, zero) -> Column:
         return F.coalesce(c if isinstance(c, Column) else F.col(c), F.lit(zero))
 
-    n, i, o, s, r = (F.col(c) for c in ("n", "i", "o", "s", "r"))
+    n, o, s, r = (F.col(c) for c in ("n", "o", "s", "r"))
+    i = _interactions(F.col("i"), F.col("e"))
     objective = F.when(r.isNotNull(), percent_rate(r, _product(o, n)))
     subjective = F.when(F.col("done").isNotNull(), percent_rate(F.col("done"), _product(s, n)))
     focus = F.when(F.col("replied").isNotNull(), percent_rate(F.col("replied"), _product(i, n)))
     composite = F.when(r.isNotNull(), percent_rate(
         r * F.lit(10.0) + z("score", 0.0),
-        F.lit(10) * _product(o, n) + F.lit(10) * z("marks", 0).cast("long")))
+        F.lit(10) * _product(o, n) + F.lit(10) * z("marks", 0)))
+    evals = F.col("evals")
+    preview = percent_rate(F.col("pre_yes"), F.col("pre_n"))
+    review = percent_rate(F.col("rev_yes"), F.col("rev_n"))
     return (g.filter(n.isNotNull())
             .select(F.col("course_id").alias("v_tid"),
-                    z("i", 0).alias("ui_interaction_num"),
-                    n.alias("ui_student_sign"),
+                    z(i, 0).cast("int").alias("ui_interaction_num"),
+                    n.cast("int").alias("ui_student_sign"),
                     z("ig_type", -1).alias("ui_no_response"),
                     z("ig_missing", -1).alias("ui_no_response_count"),
-                    z("o", 0).alias("ui_objective_question_num"),
+                    z(o, 0).cast("int").alias("ui_objective_question_num"),
                     z(objective, 0.0).alias("ui_objective_question_right_ratio"),
                     z(subjective, 0.0).alias("ui_subjective_question_over_ratio"),
-                    z("s", 0).alias("ui_subjective_question_num"),
+                    z(s, 0).cast("int").alias("ui_subjective_question_num"),
                     z(focus, 0.0).alias("focusRate"),
                     z(composite, 0.0).alias("correctRate"),
-                    z("t_avg", 0.0).alias("class_mark_avg"),
-                    z("evals", 0).alias("class_mark_stu_num"),
-                    z("s_avg", 0.0).alias("oneself_mark_avg"),
-                    z("evals", 0).alias("oneself_mark_num"),
-                    z("pre", 0.0).alias("before_class_ratio"),
-                    z("rev", 0.0).alias("after_class_ratio")))
+                    z(F.col("t_sum") / evals, 0.0).alias("class_mark_avg"),
+                    z(evals, 0).cast("int").alias("class_mark_stu_num"),
+                    z(F.col("s_sum") / evals, 0.0).alias("oneself_mark_avg"),
+                    z(evals, 0).cast("int").alias("oneself_mark_num"),
+                    z(preview, 0.0).alias("before_class_ratio"),
+                    z(review, 0.0).alias("after_class_ratio")))
 
 
 def student_summary(by_student: DataFrame, correct: DataFrame, self_mark: DataFrame,
-                    roster: DataFrame, interactions: DataFrame, counts: DataFrame) -> DataFrame:
+                    roster: DataFrame, issued: DataFrame, exams: DataFrame | None,
+                    keys: DataFrame) -> DataFrame:
     """The tb_student report: every (course, student) seen in any input.
 
     Reply counts, correct answers, the self mark and the name are gathered
-    into one row per student; the course's I and O are then attached once
+    into one row per student; the course's I and O, themselves one aggregate
+    over issued interactions, exams and answer keys, are then attached once
     (salted, since one lesson may hold many students). The name is the
     greatest non-null roster name, or "" for a student who never signed in.
     """
@@ -169,11 +196,15 @@ def student_summary(by_student: DataFrame, correct: DataFrame, self_mark: DataFr
          (roster, {"name": F.col("student_name")})],
         {"times": "long", "correct": "long", "self": "double", "name": "string"},
         sums=frozenset({"times", "correct"}))
-    per_course = gather_by_key(
-        ["course_id"],
-        [(interactions, {"i": F.col("interactions")}),
-         (counts, {"o": F.col("objective")})],
-        {"i": "int", "o": "int"})
+    parts = [(issued, {"i": F.lit(1)}),
+             (keys, {"o": F.when(F.col("question_type").isin(list(codes.OBJECTIVE_TYPES)), 1)
+                     .otherwise(0)})]
+    if exams is not None:
+        parts.append((exams, {"e": F.lit(1)}))
+    per_course = gather_by_key(["course_id"], parts, {"i": "long", "e": "long", "o": "long"},
+                               sums=frozenset({"i", "e", "o"}))
+    per_course = per_course.select("course_id", _interactions(F.col("i"), F.col("e")).alias("i"),
+                                   "o")
     joined = attach_per_course(g, per_course)
     focus = F.when(F.col("times").isNotNull(),
                    percent_rate(F.col("times"), F.coalesce(F.col("i"), F.lit(0))))
