@@ -205,11 +205,18 @@ def flatten(lines: DataFrame, line_col: str = "line", keep: list[str] | None = N
     """
     keep = list(keep or [])
     parsed = parse_envelopes(lines, line_col)
-    # As in typed_rows, a generator rather than a filter keeps the parse in
-    # one projection: a filter would be pushed below it and re-parse there.
+    return Flattened(typed_rows(parsed, keep), unflattenable(parsed, lines.columns))
+
+
+def unflattenable(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The parsed lines that cannot be flattened, with the given input columns.
+
+    As in ``typed_rows``, a generator rather than a filter keeps the parse in
+    one projection: a filter would be pushed below it and re-parse there.
+    """
     marker = F.when(~F.col("_flattenable"), F.array(F.lit(True)))
-    quarantined = parsed.select(*lines.columns, F.explode(marker).alias("_set_aside"))
-    return Flattened(typed_rows(parsed, keep), quarantined.drop("_set_aside"))
+    return (parsed.select(*columns, F.explode(marker).alias("_set_aside"))
+            .drop("_set_aside"))
 
 
 def envelope_unnest(lines: DataFrame, line_col: str = "line",
