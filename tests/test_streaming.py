@@ -100,3 +100,28 @@ def test_bounded_intake_and_intake_counts(spark, tmp_path):
     counts = sorted(tuple(r) for r in out.read(spark, "intake_counts")
                     .select("batch_id", "records").collect())
     assert counts == [(0, 9), (1, 5), (2, 1)]
+
+
+def test_empty_batch_writes_nothing(spark):
+    class Recording:
+        calls = []
+
+        def append(self, table, df, batch_id):
+            self.calls.append(table)
+
+    sink = Recording()
+    empty = spark.createDataFrame([], "file_path string, file_modified_at timestamp, line string")
+    assert jobs.process_lesson_batch(empty, 0, jobs.LessonJob(sink=sink)) == 0
+    assert sink.calls == []
+
+
+def test_backfill_counts_lines_and_appends_growth_rows(spark, tmp_path):
+    from lessonlens.streaming.backfill import run_backfill
+
+    rows = other_lesson() + other_lesson()
+    lines = [envelope_line(rows), "{broken", ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    out = FileReportSink(str(tmp_path / "reports"))
+    assert run_backfill(df, out) == 3
+    growth = out.read(spark, "tb_personal_development").drop("batch_id").collect()
+    assert [tuple(r) for r in growth] == [("c2", "s9", "art", "{}", None, None)] * 2
