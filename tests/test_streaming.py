@@ -125,3 +125,24 @@ def test_backfill_counts_lines_and_appends_growth_rows(spark, tmp_path):
     assert run_backfill(df, out) == 3
     growth = out.read(spark, "tb_personal_development").drop("batch_id").collect()
     assert [tuple(r) for r in growth] == [("c2", "s9", "art", "{}", None, None)] * 2
+
+
+def test_bounded_intake_restart_keeps_batches(spark, tmp_path):
+    import time
+
+    src = str(tmp_path / "in")
+    for i in range(5):
+        write_file(src, f"f{i}.json", ["x"] * (i + 1), mtime=1000 + 10 * i)
+    out = FileReportSink(str(tmp_path / "out"))
+    ckpt = str(tmp_path / "ck")
+    q = jobs.start_bounded_intake(spark, src, ckpt, out, files_per_batch=2,
+                                  trigger={"processingTime": "60 seconds"})
+    deadline = time.time() + 120
+    while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 0):
+        time.sleep(0.5)
+    q.stop()
+    q = jobs.start_bounded_intake(spark, src, ckpt, out, files_per_batch=2)
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in out.read(spark, "intake_batches")
+                 .select("batch_id", "files", "lines").collect())
+    assert got == [(0, 2, 3), (1, 2, 7), (2, 1, 5)]
