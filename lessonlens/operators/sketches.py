@@ -1,6 +1,6 @@
 """Approximate per-lesson statistics for very large lessons and many lessons.
 
-Both are mergeable sketches (HyperLogLog++ and Greenwald-Khanna quantiles):
+Both are mergeable sketches (DataSketches HLL and Greenwald-Khanna quantiles):
 each task summarises its share of a lesson and only the small sketches are
 shuffled and merged, however large one lesson is.
 """
@@ -10,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch. At lesson sizes
-# the sketch is in its linear-counting range and practically exact.
-ROSTER_RSD = 0.01
+# Size of the distinct-count sketch (Apache DataSketches HLL): 2^14 buckets,
+# about 0.8% relative error once a lesson is large. Small cardinalities are
+# kept as exact coupon lists, so ordinary rosters come out exact and their
+# sketches stay a few hundred bytes.
+ROSTER_LG_K = 14
 
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_roster_size(roster: DataFrame, rsd: float = ROSTER_RSD) -> DataFrame:
+def approx_roster_size(roster: DataFrame, lg_k: int = ROSTER_LG_K) -> DataFrame:
     """Estimated distinct students who signed in per lesson (names ignored)."""
-    return roster.groupBy("course_id").agg(
-        F.approx_count_distinct("student_id", rsd).cast("long").alias("students"))
+    sketch = F.hll_sketch_agg("student_id", lg_k)
+    return (roster.groupBy("course_id").agg(sketch.alias("_sketch"))
+            .select("course_id", F.hll_sketch_estimate("_sketch").cast("long").alias("students")))
 
 
 def focus_rate_quantiles(student_focus: DataFrame,
