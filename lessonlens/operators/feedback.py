@@ -32,16 +32,6 @@ def _poll_rate(polls: DataFrame, poll_type: int, yes: str) -> DataFrame:
                  .alias("rate")))
 
 
-def poll_rates(polls: DataFrame) -> DataFrame:
-    """Preview and review rates of a course in one aggregate (null when no answers)."""
-    t, a = F.col("interact_type"), F.col("answer")
-    return polls.groupBy("course_id").agg(
-        percent_rate(F.count_if((t == codes.PREVIEW_POLL) & (a == codes.PREVIEW_YES)),
-                     F.count_if(t == codes.PREVIEW_POLL)).alias("preview"),
-        percent_rate(F.count_if((t == codes.REVIEW_POLL) & (a == codes.REVIEW_YES)),
-                     F.count_if(t == codes.REVIEW_POLL)).alias("review"))
-
-
 def preview_rate(polls: DataFrame) -> DataFrame:
     """Share of preview-poll answers saying the student prepared."""
     return _poll_rate(polls, codes.PREVIEW_POLL, codes.PREVIEW_YES)

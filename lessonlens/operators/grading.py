@@ -101,16 +101,11 @@ def final_answer(answers: DataFrame, pick: str = GREATEST) -> DataFrame:
     return best.select(*keys, F.col("_best.answer").alias("answer"))
 
 
-def issued_with_key(final: DataFrame, keys: DataFrame) -> DataFrame:
-    """Final answers whose question and type match a key, with that key's text."""
-    return final.join(keys, QUESTION_WITH_TYPE, "inner")
-
-
 def keyed_final_answers(records: DataFrame, keys: DataFrame, pick: str = GREATEST) -> DataFrame:
     """Issued final answers with their key text: one scan, one join, one aggregate.
 
-    Equal to ``issued_with_key(final_answer(unified_answers(...)), keys)``.
-    Answers of types 301-305 and paper-test answers (311) are read in one
+    Equal to the final answers (``final_answer`` over ``unified_answers``)
+    joined with the keys on question and type. Answers of types 301-305 and paper-test answers (311) are read in one
     pass and joined to the keys on the question; a paper answer takes the
     key's type, a direct answer must carry it. The choice of one answer per
     student is then a grouped max over rows that all share the question and

@@ -25,7 +25,7 @@ import threading
 from lessonlens.plans.model import ReportOptions
 from lessonlens.session import build_session, checkpoint_root
 from lessonlens.sinks.reports import DeadLetterSink, JdbcReportSink
-from lessonlens.streaming.jobs import ON_ERROR_QUARANTINE, LessonJob, start_lesson_stream
+from lessonlens.streaming.jobs import ON_ERROR_QUARANTINE, live_job, start_lesson_stream
 
 
 def load_config(conf_dir: str, env: str) -> dict:
@@ -68,15 +68,13 @@ def main(argv: list[str] | None = None) -> None:
     app = conf.get("app", "lesson-reports")
     spark = build_session(app_name=f"{app}-{args.env}")
     root = checkpoint_root(spark)
-    job = LessonJob(
-        sink=JdbcReportSink(conf["jdbc_url"], conf.get("jdbc_properties"),
-                            conf.get("report_keys")),
+    job = live_job(
+        JdbcReportSink(conf["jdbc_url"], conf.get("jdbc_properties"), conf.get("report_keys")),
         dead_letters=DeadLetterSink(f"{root}/dead-letters", app, args.env),
         quarantine=DeadLetterSink(f"{root}/quarantine", app, args.env),
-        require_login=conf.get("require_login", True),
-        options=ReportOptions(include_exams=conf.get("include_exams", False)),
-        on_error=conf.get("on_error", ON_ERROR_QUARANTINE),
-    )
+        require_login=conf.get("require_login", True))
+    job.options = ReportOptions(include_exams=conf.get("include_exams", False))
+    job.on_error = conf.get("on_error", ON_ERROR_QUARANTINE)
     checkpoint = f"{root}/{app}/{args.env}/stream"
     query = start_lesson_stream(spark, conf["source_dir"], checkpoint, job,
                                 trigger={"processingTime": f"{conf.get('trigger_seconds', 10)} seconds"})
