@@ -122,3 +122,18 @@ def test_null_numbers_read_as_zero(spark):
     rows.append({"table_name": "interact", "interact_type": 102})
     (teach,) = LessonMetrics(records(spark, rows)).class_summary.collect()
     assert teach.ui_interaction_num == 1
+
+
+def test_day_partition_is_the_utc_day_in_any_session_zone(spark):
+    from lessonlens.functions.dates import day_partition
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        df = spark.sql("SELECT TIMESTAMP '2019-10-12 23:30:00 UTC' AS ts, "
+                       "TIMESTAMP '1969-12-31 23:59:59 UTC' AS early")
+        row = df.select(day_partition(F.col("ts")).alias("d"),
+                        day_partition(F.col("early")).alias("e")).first()
+        assert (row.d, row.e) == ("2019-10-12", "1969-12-31")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
