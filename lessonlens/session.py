@@ -5,6 +5,13 @@ splits skewed join partitions at run time and turns a join into a broadcast
 only when the measured size of a side is under
 ``spark.sql.autoBroadcastJoinThreshold``. The threshold is set explicitly so
 no side is broadcast without that size check.
+
+Adaptive execution merges small partitions but does not split ordinary large
+ones, so at scale the initial partition count must be high enough for the
+largest shuffle (the answers joined to their keys) to land near the advisory
+size: set ``spark.sql.adaptive.coalescePartitions.initialPartitionNum`` (or
+``spark.sql.shuffle.partitions``) to about that shuffle's bytes / 128 MB, for
+instance through the job config's ``spark_conf``.
 """
 
 from __future__ import annotations
@@ -16,6 +23,7 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Remove checkpoint files once no DataFrame refers to them any more.

@@ -7,7 +7,8 @@ watched folder, the report database and the set-aside folders::
      "jdbc_url": "jdbc:mysql://db/analytics", "jdbc_properties": {"user": "..."},
      "report_keys": {"tb_personal_development": ["v_tid", "ui_student_id",
                                                   "v_subject_name", "dt_create_time"]},
-     "require_login": true, "trigger_seconds": 10, "app": "lesson-reports"}
+     "require_login": true, "trigger_seconds": 10, "app": "lesson-reports",
+     "spark_conf": {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000"}}
 
 Checkpoints and dead letters live under the cluster's ``spark.checkpoint.dir``.
 The job stops gracefully on SIGTERM or SIGINT, or when a file named ``STOP``
@@ -66,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     conf = load_config(args.conf_dir, args.env)
     app = conf.get("app", "lesson-reports")
-    spark = build_session(app_name=f"{app}-{args.env}")
+    spark = build_session(app_name=f"{app}-{args.env}", conf=conf.get("spark_conf"))
     root = checkpoint_root(spark)
     job = live_job(
         JdbcReportSink(conf["jdbc_url"], conf.get("jdbc_properties"), conf.get("report_keys")),
