@@ -68,20 +68,27 @@ def salt_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(SALT_CONF, str(DEFAULT_SALT_BUCKETS)))
 
 
-def attach_per_course(detail: DataFrame, per_course: DataFrame, how: str = "left",
-                      key: str = "course_id") -> DataFrame:
-    """Join one-row-per-course values onto many detail rows per course.
-
-    One lesson may hold a large share of all rows, so joining on the course
-    alone would send all of its detail rows to one task. Detail rows get a
-    salt from a hash of their own columns and the per-course side is repeated
-    once per salt, so each course is spread over ``lessonlens.saltBuckets``
-    tasks. The repeated side is one row per course and salt, so it stays
-    small next to the detail side.
+def attach_per_key(detail: DataFrame, per_key: DataFrame, keys: Sequence[str],
+                   how: str = "left") -> DataFrame:
+    """Join one row per key (a lesson, a question) onto many detail rows per key.
+
+    One lesson, and so each of its questions, may hold a large share of all
+    rows, so joining on the key alone would send all of its detail rows to
+    one task. Detail rows get a salt from a hash of their own columns and the
+    per-key side is repeated once per salt, so each key is spread over
+    ``lessonlens.saltBuckets`` tasks. The repeated side is one row per key
+    and salt, so it stays small next to the detail side.
     """
+    keys = list(keys)
     n = salt_buckets(detail)
     if n <= 1:
-        return detail.join(per_course, key, how)
+        return detail.join(per_key, keys, how)
     salted = detail.withColumn("_salt", F.pmod(F.xxhash64(*detail.columns), F.lit(n)).cast("int"))
-    fanned = per_course.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    return salted.join(fanned, [key, "_salt"], how).drop("_salt")
+    fanned = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return salted.join(fanned, keys + ["_salt"], how).drop("_salt")
+
+
+def attach_per_course(detail: DataFrame, per_course: DataFrame, how: str = "left",
+                      key: str = "course_id") -> DataFrame:
+    """``attach_per_key`` on the lesson."""
+    return attach_per_key(detail, per_course, [key], how)

@@ -19,6 +19,7 @@ from lessonlens.operators.base import (
     QUESTION_KEY,
     QUESTION_WITH_TYPE,
     attach_per_course,
+    attach_per_key,
     count_as,
     table_rows,
     valid_submission_filter,
@@ -72,7 +73,8 @@ def paper_answer_resolution(records: DataFrame, keys: DataFrame) -> DataFrame:
              .filter(F.col("interact_type") == codes.PAPER_TEST_TYPE)
              .select(*QUESTION_KEY, "student_id", "answer", "answer_time")
              .distinct())
-    return (paper.join(keys.select(*QUESTION_KEY, "question_type"), QUESTION_KEY, "inner")
+    return (attach_per_key(paper, keys.select(*QUESTION_KEY, "question_type"), QUESTION_KEY,
+                           "inner")
             .select(*ANSWER_COLUMNS))
 
 
@@ -106,7 +108,8 @@ def keyed_final_answers(records: DataFrame, keys: DataFrame, pick: str = GREATES
 
     Equal to the final answers (``final_answer`` over ``unified_answers``)
     joined with the keys on question and type. Answers of types 301-305 and paper-test answers (311) are read in one
-    pass and joined to the keys on the question; a paper answer takes the
+    pass and joined to the keys on the question (salted, as one question of a
+    large lesson gathers many answers); a paper answer takes the
     key's type, a direct answer must carry it. The choice of one answer per
     student is then a grouped max over rows that all share the question and
     type, so filtering before choosing changes nothing, and repeated rows need
@@ -117,7 +120,7 @@ def keyed_final_answers(records: DataFrame, keys: DataFrame, pick: str = GREATES
     answers = (_valid_answers(records)
                .filter(t.between(lo, hi) | (t == codes.PAPER_TEST_TYPE))
                .select(*QUESTION_KEY, "interact_type", "student_id", "answer", "answer_time"))
-    joined = answers.join(keys, QUESTION_KEY, "inner")
+    joined = attach_per_key(answers, keys, QUESTION_KEY, "inner")
     issued = joined.filter((t == codes.PAPER_TEST_TYPE) | (t == F.col("question_type")))
     group = QUESTION_WITH_TYPE + ["student_id"]
     if pick == GREATEST:
