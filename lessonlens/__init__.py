@@ -14,6 +14,6 @@ Layout:
 * ``streaming`` -- the live, ungated and queue-fed jobs, intake control
 """
 
+from lessonlens.plans.model import LessonMetrics, ReportOptions
 
-
-
+__all__ = ["LessonMetrics", "ReportOptions"]
