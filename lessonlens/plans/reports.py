@@ -1,9 +1,11 @@
-"""The eight lesson reports and the per-course denominators they share.
-
-Reports that gather several metrics per key (the class and student reports,
-the denominators) union one-row-per-key inputs into one wide frame and group
-once. That is a single shuffle with a map-side partial step, instead of a
-chain of outer joins that would each shuffle every input again.
+"""The eight lesson reports, and the per-course denominators.
+
+Reports that gather several numbers per key (the class and student reports,
+the denominators) union their inputs into one wide frame and group once:
+inputs with one row per key fill their columns, and rows that are already
+distinct (sign-ins, issued interactions, correct answers, marks, ...) count
+themselves in as sums. That is a single shuffle with a map-side partial step,
+instead of one aggregate per number and a chain of joins between them.
 """
 
 from __future__ import annotations
