@@ -113,8 +113,9 @@ class LessonMetrics:
 
     @cached_property
     def course_denominators(self) -> DataFrame:
-        return reports.course_denominators(self.sign_in_count, self.interactions,
-                                           self.question_counts)
+        return reports.course_denominators(
+            self.roster, self.issued_interactions,
+            self.exam_ids if self.options.include_exams else None, self.answer_key)
 
     @cached_property
     def unified_replies(self) -> DataFrame:

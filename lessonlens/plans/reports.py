@@ -70,20 +70,29 @@ def gather_by_key(keys: list[str], parts: list[tuple[DataFrame, dict[str, Column
                                       for n in names])
 
 
-def course_denominators(sign_ins: DataFrame, interactions: DataFrame,
-                        counts: DataFrame) -> DataFrame:
-    """N, I, O and S per course found in any of them; a missing count is 0."""
-    gathered = gather_by_key(
-        ["course_id"],
-        [(sign_ins, {"sign_ins": F.col("sign_ins")}),
-         (interactions, {"interactions": F.col("interactions")}),
-         (counts, {"objective_questions": F.col("objective"),
-                   "subjective_questions": F.col("subjective")})],
-        {"sign_ins": "int", "interactions": "int", "objective_questions": "int",
-         "subjective_questions": "int"})
-    return gathered.select("course_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in
-                                          ("sign_ins", "interactions", "objective_questions",
-                                           "subjective_questions")])
+def course_denominators(roster: DataFrame, issued: DataFrame, exams: DataFrame | None,
+                        keys: DataFrame) -> DataFrame:
+    """N, I, O and S per course found in any of them; a missing count is 0.
+
+    Roster rows, issued interactions (plus exams, when they count), and
+    answer keys count themselves into one aggregate per course.
+    """
+    objective = F.col("question_type").isin(list(codes.OBJECTIVE_TYPES))
+    parts = [(roster, {"n": F.lit(1)}),
+             (issued, {"i": F.lit(1)}),
+             (keys, {"o": F.when(objective, 1).otherwise(0),
+                     "s": F.when(F.col("question_type") == codes.SUBJECTIVE_TYPE, 1)
+                     .otherwise(0)})]
+    if exams is not None:
+        parts.append((exams, {"e": F.lit(1)}))
+    types = {"n": "long", "i": "long", "e": "long", "o": "long", "s": "long"}
+    g = gather_by_key(["course_id"], parts, types, sums=frozenset(types))
+    return g.select("course_id",
+                    F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("sign_ins"),
+                    F.coalesce(_interactions(F.col("i"), F.col("e")), F.lit(0)).cast("int")
+                    .alias("interactions"),
+                    F.coalesce(F.col("o"), F.lit(0)).cast("int").alias("objective_questions"),
+                    F.coalesce(F.col("s"), F.lit(0)).cast("int").alias("subjective_questions"))
 
 
 def _product(*cols: Column) -> Column:
