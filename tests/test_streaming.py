@@ -146,3 +146,14 @@ def test_bounded_intake_restart_keeps_batches(spark, tmp_path):
     got = sorted(tuple(r) for r in out.read(spark, "intake_batches")
                  .select("batch_id", "files", "lines").collect())
     assert got == [(0, 2, 3), (1, 2, 7), (2, 1, 5)]
+
+
+def test_persisted_aggregates_are_released(spark):
+    records = golden_records(spark)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    m = LessonMetrics(records, persist=True)
+    for df in m.reports().values():
+        df.write.format("noop").mode("overwrite").save()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() > before
+    m.release()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
