@@ -70,7 +70,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"{app}-{args.env}", conf=conf.get("spark_conf"))
     root = checkpoint_root(spark)
     job = live_job(
-        JdbcReportSink(conf["jdbc_url"], conf.get("jdbc_properties"), conf.get("report_keys")),
+        JdbcReportSink(conf["jdbc_url"], conf.get("jdbc_properties"), conf.get("report_keys"),
+                       max_connections=conf.get("jdbc_max_connections", 8),
+                       pushdown_lessons=conf.get("pushdown_lessons", 1000)),
         dead_letters=DeadLetterSink(f"{root}/dead-letters", app, args.env),
         quarantine=DeadLetterSink(f"{root}/quarantine", app, args.env),
         require_login=conf.get("require_login", True))

@@ -71,7 +71,9 @@ def test_file_sink_replay_overwrites_its_batch(spark, tmp_path):
 def test_jdbc_sink_with_keys_adds_nothing_on_replay(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/reportdb;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    sink = JdbcReportSink(url, props, keys={"tb_personal_development": DEVELOPMENT_KEY})
+    # Derby keeps Spark's strings as CLOB, which it cannot compare: no pushdown here.
+    sink = JdbcReportSink(url, props, keys={"tb_personal_development": DEVELOPMENT_KEY},
+                          pushdown_lessons=0)
     df = spark.createDataFrame([("c", "s", "m", "{}", "t1", "u1"), ("c", "s", "m", "{}", "t1", "u1"),
                                 ("c", "s2", "m", "{}", "t1", "u1")], COLS)
     sink.append("tb_personal_development", df)
@@ -102,3 +104,27 @@ def test_batch_reports_over_staged_records_equal_direct_reports(spark, tmp_path)
                  if p.startswith("lessonlens-staged")]
     assert all(not os.listdir(os.path.join(spark.sparkContext.getCheckpointDir()
                                            .replace("file:", ""), p)) for p in leftovers)
+
+
+def test_jdbc_keyed_append_pushes_the_batch_lessons_down(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/pushdb;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    plain = JdbcReportSink(url, props, keys={"tb_personal_development": DEVELOPMENT_KEY},
+                           pushdown_lessons=0)
+    first = spark.createDataFrame([("c1", "s", "m", "{}", "t1", "u1"),
+                                   ("c2", "s", "m", "{}", "t1", "u1")], COLS)
+    plain.append("tb_personal_development", first)
+    batch = spark.createDataFrame([("c1", "s", "m", "{x}", "t1", "u2"),
+                                   ("c3", "s", "m", "{x}", "t1", "u2")], COLS)
+    keys = list(DEVELOPMENT_KEY)
+    pushing = JdbcReportSink(url, props, keys={"tb_personal_development": DEVELOPMENT_KEY},
+                             pushdown_lessons=10)
+    plan = pushing._target_keys(spark, "tb_personal_development", batch, keys)._jdf \
+        .queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "In(v_tid" in pushed and "c1" in pushed and "c3" in pushed
+    wide = JdbcReportSink(url, props, keys={"tb_personal_development": DEVELOPMENT_KEY},
+                          pushdown_lessons=0)
+    plan = wide._target_keys(spark, "tb_personal_development", batch, keys)._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "In(" not in plan
