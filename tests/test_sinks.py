@@ -128,3 +128,15 @@ def test_jdbc_keyed_append_pushes_the_batch_lessons_down(spark, tmp_path):
     plan = wide._target_keys(spark, "tb_personal_development", batch, keys)._jdf \
         .queryExecution().executedPlan().toString()
     assert "In(" not in plan
+
+
+def test_staged_records_keep_file_count_near_partitions(spark, tmp_path):
+    from lessonlens.plans.staging import stage_records
+    from lessonlens.sources.tables import lesson_records
+
+    path = str(tmp_path / "staged")
+    staged = stage_records(lesson_records(spark, data_dir("sf0.01")), path, partitions=42)
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 42 + 21
+    assert staged.filter("table_name = 'tb_tech_question'").count() == \
+        lesson_records(spark, data_dir("sf0.01")).filter("table_name = 'tb_tech_question'").count()
