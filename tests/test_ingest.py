@@ -1,6 +1,7 @@
 """Dump-line parsing checked against a plain-Python flattener on whole tables."""
 
 import collections
+import datetime
 import json
 import math
 
@@ -50,7 +51,7 @@ def test_quarantined_lines_are_gated_unflattenable_lines(spark, folder):
         try:
             flatten_line(line)
         except Unflattenable:
-            expected.add((lid, fp, mod.astimezone(__import__("datetime").timezone.utc)
+            expected.add((lid, fp, mod.astimezone(datetime.timezone.utc)
                           .strftime("%Y-%m-%d")))
     got = {tuple(r) for r in ingest_queries.quarantined_lines(spark, data_dir(folder)).collect()}
     assert got == expected

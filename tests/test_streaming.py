@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from lessonlens.plans.model import LessonMetrics
 from lessonlens.plans.reports import CLASS_SUMMARY_COLUMNS
