@@ -53,3 +53,15 @@ def test_notification_load(spark, tmp_path):
         (a, 0, "l0"), (a, 1, ""), (a, 2, "l2"), (b, 0, "m0")]
     assert batch.missing_urls == [missing]
     assert sorted(r.message_id for r in batch.rejected_messages.collect()) == [4, 5, 6, 99]
+
+
+def test_merge_then_filter_several_sources(spark):
+    schema = "message_id long, queue string, exchange string, routing_key string, body binary"
+    lessons = spark.createDataFrame([(1, "lesson-dumps", None, "lesson.dump.created", b"{}"),
+                                     (2, "lesson-dumps", None, "lesson.dump.test", b"{}")], schema)
+    exams = (spark.createDataFrame([(3, "exam-dumps", "classroom.topic", "exam.dump.created",
+                                     b"{}")], schema)
+             .select("body", "routing_key", "exchange", "queue", "message_id"))
+    merged = messages.merge_message_streams([lessons, exams])
+    got = sorted((r.message_id, r.queue) for r in messages.multi_queue_ingest(merged).collect())
+    assert got == [(1, "lesson-dumps"), (3, "exam-dumps")]
