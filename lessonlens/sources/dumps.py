@@ -105,17 +105,27 @@ def _block_ok(b: Column) -> Column:
     return b.isNotNull() & b[CORRUPT].isNull() & rows_ok
 
 
+# A split of dump lines is at most one file block, some hundreds of lines;
+# spreading it over more than this many tasks only adds task overhead.
+SPREAD_FACTOR = 8
+
+
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cluster's cores when the input has fewer splits.
+    """Spread lines over more cores when the input has fewer splits than cores.
 
     Parsing is per line and costly, so a batch of a few large files (or one
-    unsplittable row group) would otherwise parse on a handful of cores.
-    Inputs that already have at least as many partitions as cores, as any
-    large input does, are left alone: no shuffle is added.
+    unsplittable row group) would otherwise parse on a handful of cores. The
+    input is spread over at most ``SPREAD_FACTOR`` times its own splits and
+    at most the cluster's cores, so a small micro-batch on a large cluster
+    does not become thousands of near-empty tasks. Inputs that already have
+    at least as many partitions as cores, as any large input does, are left
+    alone: no shuffle is added.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+    current = lines.rdd.getNumPartitions()
+    target = min(cores, max(1, current) * SPREAD_FACTOR)
+    if current < target:
+        return lines.repartition(target)
     return lines
 
 
