@@ -79,7 +79,8 @@ def duck_rows(rows, sql, columns):
     return rows_of(out, columns)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True,
+          suppress_health_check=list(HealthCheck))
 @given(st.lists(row, min_size=1, max_size=60))
 def test_random_lessons_match_reference_sql(spark, rows):
     m = LessonMetrics(as_frame(spark, rows))
