@@ -345,3 +345,32 @@ SELECT line_id, original_line_id FROM (
   WINDOW w AS (PARTITION BY line ORDER BY modified_at, file_path, line_no)
 ) WHERE delivery > 1
 """
+
+ENVELOPE_UNNEST_SQL = """
+WITH env AS (
+  SELECT line_id, line::JSON AS doc FROM lesson_dumps
+  WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+    AND json_type(line::JSON, '$.RecordList') = 'ARRAY'
+), blocks AS (
+  SELECT env.line_id, CAST(b.key AS INTEGER) AS block_no, b.value AS raw
+  FROM env, json_each(env.doc, '$.RecordList') AS b
+), parsed AS (
+  SELECT line_id, block_no,
+         CASE WHEN json_type(raw) = 'VARCHAR' AND json_valid(raw->>'$') THEN (raw->>'$')::JSON
+              WHEN json_type(raw) = 'OBJECT' THEN raw END AS blk
+  FROM blocks
+)
+SELECT line_id, block_no, blk->>'fStr_TableName' AS table_name,
+       CAST(CASE WHEN json_type(blk, '$.RecordList') = 'ARRAY'
+                 THEN json_array_length(blk, '$.RecordList') END AS INTEGER) AS rows
+FROM parsed
+"""
+
+_KNOWN = ", ".join(f"'{t}'" for t in codes.KNOWN_TABLES)
+
+UNKNOWN_TABLE_CENSUS_SQL = f"""
+SELECT table_name, count(*) AS blocks, CAST(sum(coalesce(rows, 0)) AS BIGINT) AS rows
+FROM ({ENVELOPE_UNNEST_SQL})
+WHERE table_name IS NULL OR table_name NOT IN ({_KNOWN})
+GROUP BY table_name
+"""
