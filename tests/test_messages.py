@@ -65,3 +65,15 @@ def test_merge_then_filter_several_sources(spark):
     merged = messages.merge_message_streams([lessons, exams])
     got = sorted((r.message_id, r.queue) for r in messages.multi_queue_ingest(merged).collect())
     assert got == [(1, "lesson-dumps"), (3, "exam-dumps")]
+
+
+def test_text_batch_scan_counts_every_line(spark, tmp_path):
+    from lessonlens.sources.dumps import text_batch_scan
+
+    a = write_file(str(tmp_path), "a.json", ["{}", "", "x"])
+    b = str(tmp_path / "b.json")
+    with open(b, "w", encoding="utf-8") as fh:
+        fh.write("only line without a break")
+    got = {r.file_path.replace("file:", ""): r.lines
+           for r in text_batch_scan(spark, [a, b]).collect()}
+    assert got == {a: 3, b: 1}
