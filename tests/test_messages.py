@@ -77,3 +77,11 @@ def test_text_batch_scan_counts_every_line(spark, tmp_path):
     got = {r.file_path.replace("file:", ""): r.lines
            for r in text_batch_scan(spark, [a, b]).collect()}
     assert got == {a: 3, b: 1}
+
+
+def test_numbered_lines_handle_windows_line_breaks(spark, tmp_path):
+    path = str(tmp_path / "crlf.json")
+    with open(path, "wb") as fh:
+        fh.write(b"first\r\n\r\nthird\r\n")
+    rows = sorted((r.line_no, r.line) for r in messages.read_numbered_lines(spark, [path]).collect())
+    assert rows == [(0, "first"), (1, ""), (2, "third")]
