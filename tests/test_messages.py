@@ -85,3 +85,17 @@ def test_numbered_lines_handle_windows_line_breaks(spark, tmp_path):
         fh.write(b"first\r\n\r\nthird\r\n")
     rows = sorted((r.line_no, r.line) for r in messages.read_numbered_lines(spark, [path]).collect())
     assert rows == [(0, "first"), (1, ""), (2, "third")]
+
+
+def test_message_decode_with_a_callers_handler(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, b'{"url": "/a"}'), (2, b"plain"), (3, b"\xff")]
+    df = spark.createDataFrame(rows, "message_id long, body binary")
+
+    def url_only(body):
+        return F.get_json_object(messages.utf8_text(body), "$.url")
+
+    got = sorted((r.message_id, r.text, r.rejected)
+                 for r in messages.message_decode(df, url_only).collect())
+    assert got == [(1, "/a", False), (2, None, True), (3, None, True)]
