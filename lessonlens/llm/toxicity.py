@@ -100,29 +100,36 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["stem", "toxic", "other"])
 
 
+#: How often annotators are taken to be right. It anchors the estimates of all other voters.
+ANNOTATORS = 0.95
+
+
 def posterior(votes: np.ndarray, share: float, rounds: int = 15) -> np.ndarray:
     """Chance that each text is toxic, from votes of 1 (toxic), -1 (not) and 0 (none).
 
-    Expectation maximisation. Voters that agree more than the current labels
-    explain are correlated, and share their weight.
+    The last voter is the annotators. Expectation maximisation finds how the
+    others vote on toxic and other texts. Voters that agree more than the
+    current labels explain are correlated, and share their weight.
     """
     votes, which, copies = np.unique(votes.astype(np.int8), axis=0, return_inverse=True,
                                      return_counts=True)
+    known = votes[:, -1] * np.log(ANNOTATORS / (1 - ANNOTATORS)) + np.log(share / (1 - share))
+    chance = np.where(votes[:, -1] > 0, ANNOTATORS, 1 - ANNOTATORS)
+    votes = votes[:, :-1]
     said = np.stack([votes == v for v in (-1, 0, 1)]).astype(float)
-    chance = np.where(votes.sum(axis=1) > 0, 0.95, 0.05)
     for _ in range(rounds):
         sides = np.stack([1 - chance, chance]) * copies
         rates = np.stack([sides @ own for own in said], axis=1) + 0.5
         rates /= rates.sum(axis=1, keepdims=True)
         rest = votes - np.stack([1 - chance, chance]).T @ (rates[:, 2] - rates[:, 0])
         product = (rest * copies[:, None]).T @ rest
-        spread = np.sqrt(np.diag(product)) + 1e-9
+        spread = np.sqrt(np.diag(product) + 1)
         related = product / spread / spread[:, None]
         np.fill_diagonal(related, 0)
         weight = 1 / (1 + np.where(related > 0.2, related, 0).sum(axis=0))
         ratio = np.log(rates[1] / rates[0]) * weight
         evidence = said[0] @ ratio[0] + said[2] @ ratio[2]  # silence is no evidence
-        chance = 1 / (1 + np.exp(-np.clip(evidence + np.log(share / (1 - share)), -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(evidence + known, -30, 30)))
     return chance[which.ravel()]
 
 
@@ -176,8 +183,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int =
     """Learn from at most ``sample`` labelled documents; nothing without both labels.
 
     Spark counts every stem of the sampled texts. The ``voters`` stems that most
-    surely favour toxic texts, and the lexicons, become voters; the driver gets
-    only which sampled text holds which of them.
+    surely favour toxic texts and occur in 2% of them, and the lexicons, become
+    voters; the driver gets only which sampled text holds which of them.
     """
     rows = cut_lineage(_without_near_copies(
         labelled_sample(docs, labels, label, sample).filter(F.col("text").isNotNull())))
@@ -191,7 +198,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int =
     odds = (F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1.0))
             - F.log((F.col("other") + 0.5) / (totals["other"] + 1.0)))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
-    chosen = (counts.withColumn("sure", odds / error).filter((F.col("sure") > 2) & (odds > 2))
+    chosen = (counts.withColumn("sure", odds / error)
+              .filter((F.col("sure") > 2.5) & (odds > 3)
+                      & (F.col("toxic") >= 0.02 * totals["toxic"]))
               .orderBy(F.desc("sure"), "stem").limit(voters).collect())
     stems = np.unique(np.array([r["stem"] for r in chosen]
                                + [stem_of(w) for words in LEXICONS.values() for w in words],
