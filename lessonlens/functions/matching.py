@@ -19,10 +19,12 @@ def matching_mistakes(answer: Column, key: Column, compare_last: bool = False) -
     Pure JVM expression: ``split`` on the empty pattern gives code points and
     an indexed ``filter`` avoids ``sequence``, which counts down when empty.
     """
-    k = F.split(F.regexp_replace(key, "[0-9]", ""), "")
-    a = F.split(F.regexp_replace(answer, "[0-9]", ""), "")
-    k_len = F.size(k)
-    a_len = F.size(a)
+    key_letters = F.regexp_replace(key, "[0-9]", "")
+    answer_letters = F.regexp_replace(answer, "[0-9]", "")
+    k, a = F.split(key_letters, ""), F.split(answer_letters, "")
+    # Splitting an empty text gives one empty element, so lengths come from the texts.
+    k_len = F.length(key_letters)
+    a_len = F.length(answer_letters)
     limit = a_len if compare_last else a_len - F.lit(1)
 
     def agrees(c: Column, i: Column) -> Column:

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from lessonlens import codes
 
 CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-ENVELOPE_SCHEMA = f"struct<RecordList: array<string>, {CORRUPT}: string>"
-BLOCK_SCHEMA = f"struct<fStr_TableName: string, RecordList: array<string>, {CORRUPT}: string>"
+ENVELOPE_SCHEMA = "struct<RecordList: array<string>>"
+BLOCK_SCHEMA = "struct<fStr_TableName: string, RecordList: array<string>>"
 
 # JSON field -> record column, grouped by the type the field prefix gives.
 TEXT_FIELDS = {
@@ -67,8 +68,7 @@ TIME_FIELDS = {
 NUMBER_FIELDS = {**INT_FIELDS, **DOUBLE_FIELDS}
 ALL_FIELDS = {**TEXT_FIELDS, **INT_FIELDS, **DOUBLE_FIELDS, **TIME_FIELDS}
 
-ROW_SCHEMA = ("struct<" + ", ".join(f"{f}: string" for f in ALL_FIELDS)
-              + f", {CORRUPT}: string>")
+ROW_SCHEMA = "struct<" + ", ".join(f"{f}: string" for f in ALL_FIELDS) + ">"
 
 # Record columns in the order of the lesson_records table.
 RECORD_COLUMNS = [
@@ -89,72 +89,58 @@ def valid_session_filter(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.filter(F.col(line_col).contains(codes.LOGIN))
 
 
-def _bad_number(raw: Column) -> Column:
-    return raw.isNotNull() & raw.try_cast("double").isNull()
+def _parsed_object(text: Column, schema: str) -> Column:
+    """The one JSON object that ``text`` holds, or null if it holds anything else.
+
+    Spark's reader stops at the end of the first value and would ignore what
+    follows. The text is therefore read as the only element of an array in a
+    larger object, which is whole only if the text is one value. The parsed
+    value is bound by ``transform``, so it is parsed once.
+    """
+    whole = F.from_json(F.concat(F.lit('{"d":['), text, F.lit('],"end":1}')),
+                        f"struct<d: array<{schema}>, end: int, {CORRUPT}: string>", JSON_OPTIONS)
+    return F.transform(F.array(whole), lambda w: F.when(
+        w[CORRUPT].isNull() & (w["end"] == 1) & (F.size(w["d"]) == 1), w["d"][0]))[0]
+
+
+NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _row_ok(r: Column) -> Column:
-    ok = r.isNotNull() & r[CORRUPT].isNull()
+    """Whether a row's number fields hold numbers, and whole ones fit an integer."""
+    ok = r.isNotNull()
     for f in NUMBER_FIELDS:
-        ok = ok & ~_bad_number(r[f])
+        ok = ok & (r[f].isNull() | r[f].rlike(NUMBER))
+    for f in INT_FIELDS:
+        ok = ok & (r[f].isNull() | F.coalesce(
+            r[f].try_cast("double").between(-2147483648, 2147483647), F.lit(False)))
     return ok
 
 
 def _block_ok(b: Column) -> Column:
-    rows_ok = F.forall(F.coalesce(b["rows"], F.array()), _row_ok)
-    return b.isNotNull() & b[CORRUPT].isNull() & rows_ok
-
-
-# A split of dump lines is at most one file block, some hundreds of lines;
-# spreading it over more than this many tasks only adds task overhead.
-SPREAD_FACTOR = 8
-
-
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread lines over more cores when the input has fewer splits than cores.
-
-    Parsing is per line and costly, so a batch of a few large files (or one
-    unsplittable row group) would otherwise parse on a handful of cores. The
-    input is spread over at most ``SPREAD_FACTOR`` times its own splits and
-    at most the cluster's cores, so a small micro-batch on a large cluster
-    does not become thousands of near-empty tasks. Inputs that already have
-    at least as many partitions as cores, as any large input does, are left
-    alone: no shuffle is added.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    current = lines.rdd.getNumPartitions()
-    target = min(cores, max(1, current) * SPREAD_FACTOR)
-    if current < target:
-        return lines.repartition(target)
-    return lines
+    return b.isNotNull() & F.forall(F.coalesce(b["rows"], F.array()), _row_ok)
 
 
 def parse_envelopes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_blocks`` (parsed blocks with parsed rows) and ``_flattenable``.
 
-    A line is flattenable when it is a JSON object with an array
+    A line is flattenable when it is one JSON object with an array
     ``RecordList``, every block is an object (or a string holding one), every
     row is an object (or a string holding one) and every number field holds
-    a number or numeric text.
+    a number or numeric text. Lines are parsed where they are read; repartition
+    an input of a few large files first if it should use more cores.
     """
-    lines = spread_lines(lines)
-    env = F.from_json(F.col(line_col), ENVELOPE_SCHEMA, JSON_OPTIONS)
-
-    def parse_block(text: Column) -> Column:
-        b = F.from_json(text, BLOCK_SCHEMA, JSON_OPTIONS)
-        rows = F.transform(b["RecordList"], lambda r: F.from_json(r, ROW_SCHEMA, JSON_OPTIONS))
-        return F.when(b.isNotNull(), F.struct(
-            b["fStr_TableName"].alias("table_name"),
-            b["RecordList"].isNotNull().alias("has_rows"),
-            rows.alias("rows"),
-            b[CORRUPT].alias(CORRUPT)))
-
-    parsed = lines.withColumn("_env", env)
-    envelope_ok = (F.col("_env").isNotNull() & F.col(f"_env.{CORRUPT}").isNull()
-                   & F.col("_env.RecordList").isNotNull())
-    with_blocks = parsed.withColumn(
-        "_blocks", F.when(envelope_ok, F.transform(F.col("_env.RecordList"), parse_block)))
-    return (with_blocks
+    def shaped(block: Column) -> Column:
+        rows = F.transform(block["RecordList"], lambda r: _parsed_object(r, ROW_SCHEMA))
+        return F.when(block.isNotNull(), F.struct(
+            block["fStr_TableName"].alias("table_name"),
+            block["RecordList"].isNotNull().alias("has_rows"), rows.alias("rows")))
+
+    blocks = F.transform(F.transform("_env.RecordList", lambda b: _parsed_object(b, BLOCK_SCHEMA)),
+                         shaped)
+    envelope_ok = F.col("_env").isNotNull() & F.col("_env.RecordList").isNotNull()
+    return (lines.withColumn("_env", _parsed_object(F.col(line_col), ENVELOPE_SCHEMA))
+            .withColumn("_blocks", F.when(envelope_ok, blocks))
             .withColumn("_envelope_ok", envelope_ok)
             .withColumn("_flattenable",
                         envelope_ok & F.forall(F.coalesce(F.col("_blocks"), F.array()), _block_ok))

@@ -137,3 +137,11 @@ def test_day_partition_is_the_utc_day_in_any_session_zone(spark):
         assert (row.d, row.e) == ("2019-10-12", "1969-12-31")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_matching_keys_without_letters_count_no_mistakes(spark):
+    from lessonlens.functions.matching import matching_mistakes
+    rows = spark.createDataFrame([("", ""), ("12", "1A"), ("", "AB")], "key string, answer string")
+    for last in (False, True):
+        counts = rows.select(matching_mistakes(rows["answer"], rows["key"], last).alias("n"))
+        assert [r.n for r in counts.collect()] == [0, 0, 0]

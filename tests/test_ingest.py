@@ -154,3 +154,20 @@ def test_gate_is_a_substring_test(spark):
              '{"RecordList":[]}', 'TB_TECH_STUDENT_LOGIN_RECORD']
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     assert [r.line for r in dumps.valid_session_filter(df).collect()] == lines[:2]
+
+
+def test_only_lines_of_one_strict_json_object_are_flattened(spark):
+    # All lines are made up for the test.
+    good = '{"RecordList":[{"fStr_TableName":"t","RecordList":[{"fInt_ProcessNo":"2"}]}]}'
+    row = '{"RecordList":[{"fStr_TableName":"t","RecordList":[{"fInt_ProcessNo":%s}]}]}'
+    bad = [good + good, good + " x", good.replace('"', "'"), row % "NaN", row % '"5d"',
+           row % "3000000000", row % '"x"', "[" + good + "]", good + "," + good]
+    lines = spark.createDataFrame([(good,), *((b,) for b in bad)], "line string")
+    found = dumps.flatten(lines)
+    assert [r.process_no for r in found.records.collect()] == [2]
+    assert sorted(r.line for r in found.quarantined.collect()) == sorted(bad)
+
+
+def test_streaming_lines_can_be_flattened(spark, tmp_path):
+    stream = spark.readStream.text(str(tmp_path)).withColumnRenamed("value", "line")
+    assert dumps.flatten(stream).records.isStreaming
