@@ -163,7 +163,7 @@ def _place(plan: Plan):
     """Replace the rank of each piece by its sequence and offset."""
     lengths = np.unique(plan.length)
     starts = np.searchsorted(plan.length, lengths)
-    ends = np.append(starts[1:], len(plan.length))
+    ends = np.searchsorted(plan.length, lengths, "right")
     bounds = {int(n): (a, b) for n, a, b in zip(lengths, starts, ends, strict=True)}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
