@@ -11,8 +11,8 @@ watched folder, the report database and the set-aside folders::
      "spark_conf": {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000"}}
 
 Checkpoints and dead letters live under the cluster's ``spark.checkpoint.dir``.
-The job stops gracefully on SIGTERM or SIGINT, or when a file named ``STOP``
-appears in its checkpoint folder: the running batch finishes first.
+The job stops on SIGTERM or SIGINT, or when a file named ``STOP`` is written to
+its checkpoint folder, after it has taken in the files present.
 """
 
 from __future__ import annotations
@@ -34,16 +34,24 @@ def load_config(conf_dir: str, env: str) -> dict:
         return json.load(fh)
 
 
-def path_exists(spark, path: str) -> bool:
-    """Whether a path exists, on whatever file system its URI names."""
+def written_at(spark, path: str) -> int | None:
+    """When a file was last written, on whatever file system its URI names; None if absent."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
 
 
-def run_until_stopped(spark, query, stop_file: str, poll_seconds: float = 5.0) -> None:
-    """Wait for the query; stop it after the current batch on a signal or stop file."""
+def run_until_stopped(spark, start, stop_file: str, pause_seconds: float = 10.0) -> None:
+    """Take in what has arrived, again and again, until a signal or the stop file asks to end.
+
+    ``start`` begins a query that ends by itself once it has taken in all files
+    present. Stopping only between such runs never interrupts a batch, whose
+    reports a restart would write again. A stop file left over from an earlier
+    run is ignored until it is written anew.
+    """
     stop = threading.Event()
+    leftover = written_at(spark, stop_file)
 
     def on_signal(signum, frame):
         stop.set()
@@ -51,13 +59,11 @@ def run_until_stopped(spark, query, stop_file: str, poll_seconds: float = 5.0) -
     if threading.current_thread() is threading.main_thread():
         for sig in (signal.SIGTERM, signal.SIGINT):
             signal.signal(sig, on_signal)
-    while query.isActive and not stop.is_set():
-        if query.awaitTermination(poll_seconds):
+    while not stop.is_set():
+        start().awaitTermination()
+        if written_at(spark, stop_file) not in (None, leftover):
             break
-        if path_exists(spark, stop_file):
-            stop.set()
-    if query.isActive:
-        query.stop()
+        stop.wait(pause_seconds)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -79,9 +85,13 @@ def main(argv: list[str] | None = None) -> None:
     job.options = ReportOptions(include_exams=conf.get("include_exams", False))
     job.on_error = conf.get("on_error", ON_ERROR_QUARANTINE)
     checkpoint = f"{root}/{app}/{args.env}/stream"
-    query = start_lesson_stream(spark, conf["source_dir"], checkpoint, job,
-                                trigger={"processingTime": f"{conf.get('trigger_seconds', 10)} seconds"})
-    run_until_stopped(spark, query, f"{checkpoint}/STOP")
+
+    def start():
+        return start_lesson_stream(spark, conf["source_dir"], checkpoint, job,
+                                   trigger={"availableNow": True},
+                                   max_files_per_trigger=conf.get("max_files_per_trigger"))
+
+    run_until_stopped(spark, start, f"{checkpoint}/STOP", conf.get("trigger_seconds", 10))
 
 
 if __name__ == "__main__":
