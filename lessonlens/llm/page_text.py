@@ -13,6 +13,7 @@ import html as entities
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -81,6 +82,7 @@ def segments(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
         yield tuple(stack), page[at:]
 
 
+@lru_cache(maxsize=10_000)
 def is_aside(path: tuple[str, ...]) -> bool:
     """Whether an element of the path is a menu, header, notice or the like."""
     in_article = False
