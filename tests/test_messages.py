@@ -1,8 +1,12 @@
 """Queue messages: decoding, subscriptions and loading the files they name."""
 
+import json
+from datetime import UTC, datetime
+
 import duckdb
 import pytest
 
+from lessonlens.sinks.reports import RejectedMessages
 from lessonlens.sources import messages
 from lessonlens.sources.messages import Subscription
 from lessonlens.plans import ingest_queries
@@ -37,31 +41,53 @@ def test_subscriptions(spark):
         == [2, 4]
 
 
-def test_notification_load(spark, tmp_path):
-    a = write_file(str(tmp_path), "a.json", ["l0", "", "l2"])
+MESSAGES = "message_id long, queue string, exchange string, routing_key string, body binary, " \
+           "delivered_at timestamp"
+
+
+def test_notified_files_and_rejected_messages(spark, tmp_path):
+    folder = str(tmp_path / "a b [1] %41 课")
+    a = write_file(folder, "a*{x}.json", ["l0", "", "l2", ""])
     b = write_file(str(tmp_path), "b.json", ["m0"])
     missing = str(tmp_path / "missing.json")
-    # Made-up message bodies: repeated url, missing file, no url, not JSON, not UTF-8.
-    bodies = [f'{{"url": "{a}"}}', f'{{"url": "{a}", "size": 3}}', f'{{"url": "{b}"}}',
-              f'{{"url": "{missing}"}}', '{"size": 1}', 'plain text', '{"url": null}']
-    rows = [(i, "q", None, "k", x.encode()) for i, x in enumerate(bodies)]
-    rows.append((99, "q", None, "k", b"\xff\xfe"))
-    df = spark.createDataFrame(rows, "message_id long, queue string, exchange string, "
-                                     "routing_key string, body binary")
-    batch = messages.notification_load(spark, df)
-    assert sorted(tuple(r) for r in batch.lines.collect()) == [
-        (a, 0, "l0"), (a, 1, ""), (a, 2, "l2"), (b, 0, "m0")]
-    assert batch.missing_urls == [missing]
-    assert sorted(r.message_id for r in batch.rejected_messages.collect()) == [4, 5, 6, 99]
+    # Made-up message bodies: good ones, then one for each way to name no file.
+    good = [json.dumps({"url": a}), json.dumps({"url": a, "size": 3}), json.dumps({"url": b})]
+    bad = [("missing_file", u, json.dumps({"url": u})) for u in
+           (missing, missing, "", "nowhere://host/x", str(tmp_path), b.upper(), b + " ")]
+    bad += [("no_url", None, text) for text in (
+        '{"size": 1}', "plain text", '{"url": null}', '{"url": 5}', json.dumps({"url": b}) + " {}",
+        json.dumps({"url": b}) + ', {"url": 1}', "[]", "")]
+    bodies = [t.encode() for t in good] + [t.encode() for _, _, t in bad] + [b"\xff\xfe", None]
+    bad += [("undecodable", None, None)] * 2
+    when = datetime(2024, 2, 29, 23, 30, tzinfo=UTC)
+    rows = [(i, "q", None, "k", x, when) for i, x in enumerate(bodies)]
+    notices = spark.createDataFrame(rows, MESSAGES)
+    found = messages.notified_files(spark, notices)
+    lines = messages.notification_load(spark, found)
+    assert sorted(tuple(r) for r in lines.collect()) == sorted(
+        [(a, 0, "l0"), (a, 1, ""), (a, 2, "l2"), (a, 3, ""), (b, 0, "m0")])
+    plain = messages.read_lines(spark, sorted(found.files.values()))
+    assert sorted(r.line for r in plain.collect()) == ["", "", "l0", "l2", "m0"]
+
+    saved = RejectedMessages(str(tmp_path / "rejected"))
+    for _ in range(2):  # a replayed batch replaces its own rows
+        saved.save(found.rejected, 4)
+    got = {r.message_id: r for r in saved.read(spark, MESSAGES).collect()}
+    assert {i: (r.reason, r.url) for i, r in got.items()} == {
+        i + 3: (reason, url) for i, (reason, url, _) in enumerate(bad)}
+    assert all(r.body == bodies[i] and r.day == "2024-02-29" for i, r in got.items())
+    again = messages.notified_files(spark, saved.read(spark, MESSAGES).select(*notices.columns))
+    assert not again.files and again.rejected.count() == len(bad)
+    assert messages.notification_load(spark, again).isEmpty()
 
 
 def test_merge_then_filter_several_sources(spark):
-    schema = "message_id long, queue string, exchange string, routing_key string, body binary"
-    lessons = spark.createDataFrame([(1, "lesson-dumps", None, "lesson.dump.created", b"{}"),
-                                     (2, "lesson-dumps", None, "lesson.dump.test", b"{}")], schema)
+    lessons = spark.createDataFrame(
+        [(1, "lesson-dumps", None, "lesson.dump.created", b"{}", None),
+         (2, "lesson-dumps", None, "lesson.dump.test", b"{}", None)], MESSAGES)
     exams = (spark.createDataFrame([(3, "exam-dumps", "classroom.topic", "exam.dump.created",
-                                     b"{}")], schema)
-             .select("body", "routing_key", "exchange", "queue", "message_id"))
+                                     b"{}", None)], MESSAGES)
+             .select("delivered_at", "body", "routing_key", "exchange", "queue", "message_id"))
     merged = messages.merge_message_streams([lessons, exams])
     got = sorted((r.message_id, r.queue) for r in messages.multi_queue_ingest(merged).collect())
     assert got == [(1, "lesson-dumps"), (3, "exam-dumps")]

@@ -6,7 +6,7 @@ Runs on sf0.01 and on the odd copy (nulls, repeated rows, repeated keys).
 import pytest
 
 from lessonlens.operators import engagement, feedback, grading
-from lessonlens.plans import queries, reports
+from lessonlens.plans import insights, queries, reports
 from tests.support import assert_same_rows, data_dir, duck_frame
 
 CASES = {
@@ -73,6 +73,9 @@ CASES = {
     "student_summary": (queries.student_summary, reports.STUDENT_SUMMARY_SQL),
     "student_summary_with_exams": (queries.student_summary_with_exams,
                                    reports.STUDENT_SUMMARY_WITH_EXAMS_SQL),
+    "question_quality": (insights.question_quality, insights.QUESTION_QUALITY_SQL),
+    "student_term_report": (insights.student_term_report, insights.STUDENT_TERM_REPORT_SQL),
+    "growth_record_audit": (insights.growth_record_audit, insights.GROWTH_RECORD_AUDIT_SQL),
     "personal_development": (queries.personal_development, reports.PERSONAL_DEVELOPMENT_SQL),
 }
 
