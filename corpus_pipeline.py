@@ -36,8 +36,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicates.near_duplicates(docs).filter("kept"))
+    """Keep one document of each group of near duplicates, and one of repeated rows."""
+    kept = _only(docs, near_duplicates.near_duplicates(docs).filter("kept"))
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
