@@ -1,19 +1,25 @@
 """Main text of web pages by template deduction over the pages of each host.
 
-Elements are the tokens. Those with the same occurrence vector, the same
-number of times on every page of a host, form an equivalence class. Elements
-that occur once on every page are the template's skeleton; other classes nest
-inside it as repeated parts. What a page puts between template elements are its
-slots, and the article is the skeleton element that holds the main slots.
+The tokens are elements and the texts of blocks. Those with the same occurrence
+vector, the same number of times on every page of a host, form an equivalence
+class. A class that holds elements and recurs on enough pages is part of the
+host's template, and its elements' places in the page nest it inside the others;
+a host may have several kinds of pages, each with classes of its own. Texts in
+such a class are the template's. Blocks whose text varies are its slots, and the
+slots make up the article. Where the pages mark one ``article`` or ``main``
+element, only its slots count. Names of tags and classes supplement the template
+for menus and notices that vary.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from functools import lru_cache
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,7 +44,10 @@ _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies footer login menu modal nav navigation newsletter notice popup promo "
     "related share sidebar social sponsor sponsored subscribe widget".split())
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _CONTAINERS = ("article", "main", "section", "div", "td", "body")
+#: Elements whose own text, with its headings, paragraphs and items, is one token.
+_BLOCKS = frozenset("html body article main section div ul ol dl table".split())
 
 
 def segments(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
@@ -69,7 +78,8 @@ def segments(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
                 break
             if tag in _CONTAINERS or tag in ("ul", "ol", "dl", "table", "select"):
                 break
-        own = " ".join(x.strip("\"'") for x in _NAMES.findall(rest)) if rest else ""
+        named = rest and name not in ("html", "body")  # theirs often differ from page to page
+        own = " ".join(x.strip("\"'") for x in _NAMES.findall(rest)) if named else ""
         element = f"{name}.{'.'.join(own.lower().split())}" if own else name
         yield (*stack, element), None
         if name in _RAW and not rest.endswith("/"):
@@ -83,75 +93,180 @@ def segments(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
 
 
 @lru_cache(maxsize=10_000)
-def is_aside(path: tuple[str, ...]) -> bool:
+def is_aside(path: tuple[str, ...], by_words: bool = True) -> bool:
     """Whether an element of the path is a menu, header, notice or the like."""
     in_article = False
     for element in path:
         name, _, rest = element.partition(".")
-        if (name in _ASIDE and not (name == "header" and in_article)) or (
-                rest and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", rest))):
+        if name in _ASIDE and not (name == "header" and in_article):
+            return True
+        if by_words and rest and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", rest)):
             return True
         in_article |= name in ("article", "main")
     return False
 
 
+@lru_cache(maxsize=10_000)
+def _tags(path: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(element.partition(".")[0] for element in path)
+
+
+@lru_cache(maxsize=10_000)
+def _block_depth(path: tuple[str, ...]) -> int:
+    """Length of the path to the innermost block."""
+    return max((i for i, tag in enumerate(_tags(path), 1) if tag in _BLOCKS), default=0)
+
+
+def _fingerprint(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(),
+                          "big", signed=True)
+
+
+@lru_cache(maxsize=10_000)
+def _element(path: tuple[str, ...]) -> int:
+    return _fingerprint("<" + ">".join(path))
+
+
+class Page(NamedTuple):
+    """Texts of a page as (path, text, number of its block), the block around each block,
+    how often each element occurs, and the fingerprints of the blocks' own texts."""
+
+    texts: list[tuple[tuple[str, ...], str, int]]
+    around: list[int]
+    times: Counter
+    prints: dict[int, int]
+
+
+def read_page(page: str | None) -> Page:
+    """Cut a page into blocks. The own text of ``article`` and ``main`` has no fingerprint."""
+    texts, around, times = [], [-1], Counter({(): 1})
+    latest = {(): 0}
+    own = defaultdict(list)
+    for path, text in segments(page or ""):
+        if text is None:
+            times[path] += 1
+            if _block_depth(path) == len(path):
+                around.append(latest[path[:_block_depth(path[:-1])]])
+                latest[path] = len(around) - 1
+            continue
+        place = path[:_block_depth(path)]
+        texts.append((path, text, latest[place]))
+        if _tags(place)[-1:] not in (("article",), ("main",)) and not is_aside(path, False):
+            own[latest[place]].append(text)
+    joined = ((block, " ".join("".join(parts).split())) for block, parts in own.items())
+    return Page(texts, around, times, {block: _fingerprint(t) for block, t in joined if t})
+
+
 def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each page and element path: how often it occurs and how much text it holds."""
+    """How often each token occurs on each page, and how much text outside menus it holds.
+
+    Rows with ``main`` are for ``article`` and ``main`` elements that a page has once:
+    the text they hold, and ``total``, that of the page.
+    """
     for batch in batches:
         rows = []
-        for host, page_id, page in zip(batch["host"], batch["page_id"], batch["html"],
+        for host, content, html in zip(batch["host"], batch["content"], batch["html"],
                                        strict=True):
-            times: Counter = Counter()
-            held: Counter = Counter()
-            for path, text in segments(page or ""):
-                if text is None:
-                    times[path] += 1
-                elif text != "\n" and not is_aside(path):
-                    for depth in range(1, len(path) + 1):
-                        held[path[:depth]] += len(text)
-            rows += [(host, page_id, ">".join(p), n, held[p]) for p, n in times.items()]
-        yield pd.DataFrame(rows, columns=["host", "page_id", "path", "times", "held"])
+            page = read_page(html)
+            rows += [(host, content, _element(p), False, None, n, 0, 0)
+                     for p, n in page.times.items()]
+            held, total = Counter(), 0
+            mains = _single_mains(page)
+            inside = dict.fromkeys(mains, 0)
+            for path, text, block in page.texts:
+                size = len(text.strip())
+                if size and not is_aside(path):
+                    held[block] += size
+                    total += size
+                for main in mains if size else ():
+                    if _tags(path)[:len(main)] == main and not is_aside(path[len(main) - 1:]):
+                        inside[main] += size
+            sizes = Counter()
+            for block, mark in page.prints.items():
+                sizes[mark] += held[block]
+            rows += [(host, content, mark, True, None, n, sizes[mark], 0)
+                     for mark, n in Counter(page.prints.values()).items()]
+            rows += [(host, content, 0, False, ">".join(main), 1, n, max(n, total))
+                     for main, n in inside.items()]
+        yield pd.DataFrame(rows, columns=["host", "content", "token", "is_text", "main", "times",
+                                          "held", "total"])
+
+
+def _single_mains(page: Page) -> list[tuple[str, ...]]:
+    """Tags on the way to each ``article`` or ``main`` element that has no equal on the page,
+    those outside menus and notices first, then the outermost."""
+    found = defaultdict(list)
+    for path, n in page.times.items():
+        if _tags(path)[-1:] in (("article",), ("main",)) and not is_aside(path, False):
+            found[_tags(path)] += [path] * n
+    return sorted((tags for tags, paths in found.items() if len(paths) == 1),
+                  key=lambda tags: (is_aside(found[tags][0]), len(tags), tags))
+
+
+#: A class belongs to the template from so many pages, and from this share of its host's pages.
+LEAST_PAGES = 3
+LEAST_SHARE = 0.1
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """The element that holds the article on each ``host``: ``host``, ``main``.
+    """The template of each ``host``: ``fixed``, fingerprints of the texts that belong to it,
+    and ``mains``, the elements that hold the article, as tags.
 
     Occurrence vectors are compared by fingerprint, summed over all pages
-    before the shuffle, so a host may have any number of them. The article is
-    the skeleton's outermost ``article`` or ``main`` element with most of the
-    text, or else its innermost container with nearly all of it.
+    before the shuffle, so a host may have any number of them. Copies of one
+    page show no template, and neither does a host on which no text varies.
     """
-    found = pages.select("host", "page_id", "html").mapInPandas(
-        _occurrences, "host string, page_id long, path string, times long, held long")
-    tokens = found.groupBy("host", "path").agg(
+    found = pages.select("host", F.xxhash64("html").alias("content"), "html").mapInPandas(
+        _occurrences, "host string, content long, token long, is_text boolean, main string, "
+                      "times long, held long, total long")
+    tokens = cut_lineage(found.groupBy("host", "token", "is_text", "main").agg(
         F.count("*").alias("pages"), F.sum("times").alias("times"), F.sum("held").alias("held"),
-        F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"))
-    # The class of the elements that occur once on every page of the host.
-    whole = tokens.groupBy("host").agg(F.max("pages").alias("all"), F.max("held").alias("text"))
-    skeleton = (tokens.join(whole, "host")
-                .filter((F.col("pages") == F.col("times")) & (F.col("pages") >= 0.9 * F.col("all"))))
-    last = F.regexp_extract("path", r"([a-z]+)[^>]*$", 1)
-    depth = F.size(F.split("path", ">"))
-    share = F.col("held") / F.greatest("text", F.lit(1))
-    named = last.isin("article", "main") & (share >= 0.5)
-    fits = last.isin(*_CONTAINERS) & (share >= 0.9)
-    return (skeleton.filter(named | fits).groupBy("host")
-            .agg(F.max_by("path", F.when(named, 10_000 - depth).otherwise(depth)).alias("main")))
-
-
-def article_text(page: str | None, main: str | None) -> str:
-    """Text of the slots inside ``main``, one space between and inside blocks.
-
-    A page without that element, or of a host without template, gives its text
-    outside menus, headers, notices and the like.
+        F.sum("total").alias("total"), F.min("content").alias("low"),
+        F.max("content").alias("high"), F.bit_xor(F.xxhash64("content", "times")).alias("vector")))
+    hosts = tokens.groupBy("host").agg(
+        F.max("pages").alias("all"), F.sum(F.when(F.col("is_text"), F.col("held"))).alias("text"),
+        F.collect_list(F.when(2 * F.col("held") >= F.col("total"), F.col("main"))).alias("mains"))
+    classes = (tokens.filter(F.col("main").isNull() & (F.col("pages") >= LEAST_PAGES)
+                             & (F.col("low") < F.col("high")))
+               .groupBy("host", "pages", "times", "vector").agg(
+                   F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"),
+                   F.count_if(~F.col("is_text")).alias("elements"), F.sum("held").alias("held"))
+               .filter((F.col("elements") > 0) & (F.size("texts") > 0)))
+    fixed = (classes.join(hosts.select("host", "all", "text"), "host")
+             .filter(F.col("pages") >= LEAST_SHARE * F.col("all")).groupBy("host").agg(
+                 F.flatten(F.collect_list("texts")).alias("fixed"), F.sum("held").alias("held"),
+                 F.first("text").alias("text"))
+             .filter(F.col("held") < F.col("text")).select("host", "fixed"))
+    return hosts.select("host", "mains").join(fixed, "host", "left")
+
+
+def article_text(html: str | None, mains: Collection[str] = (),
+                 fixed: Collection[int] = ()) -> str:
+    """Text of a page's slots, one space between and inside blocks.
+
+    Only the slots inside the page's first element of ``mains`` count, if it has
+    one. A heading above a slot is kept even if all pages have it.
     """
-    found = list(segments(page or ""))
-    inside = tuple(main.split(">")) if main else ()
-    if not any(text is None and path == inside for path, text in found):
-        inside = ()
-    kept = [text for path, text in found
-            if text is not None and path[:len(inside)] == inside and not is_aside(path)]
-    return " ".join(entities.unescape("".join(kept)).split())
+    page = read_page(html)
+    inside = next((m for m in _single_mains(page) if ">".join(m) in mains), ()) if len(mains) else ()
+    own = [x for x in page.texts if _tags(x[0])[:len(inside)] == inside]
+    start = max(len(inside) - 1, 0)
+    for by_words in (True, False):  # names that leave nothing are those of the whole layout
+        kept = [x for x in own if not is_aside(x[0][start:], by_words)]
+        if any(text.strip() for _, text, _ in kept):
+            break
+    fixed = set(fixed)
+    template = {block for block, mark in page.prints.items() if mark in fixed}
+    around_slots = {-1}
+    for _, text, block in kept:
+        if block not in template and text.strip():
+            while block not in around_slots:
+                around_slots.add(block)
+                block = page.around[block]
+    return " ".join(entities.unescape("".join(
+        text for path, text, block in kept
+        if text == "\n" or block not in template
+        or (block in around_slots and not _HEADINGS.isdisjoint(_tags(path))))).split())
 
 
 #: Hosts up to which the templates are sent to every task instead of shuffling the pages.
@@ -176,8 +291,9 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            text = [article_text(p, m) for p, m in zip(batch["html"], batch["main"], strict=True)]
+            text = [article_text(page, mains, () if fixed is None else fixed) for page, mains, fixed
+                    in zip(batch["html"], batch["mains"], batch["fixed"], strict=True)]
             yield batch[["page_id", "url"]].assign(text=text)
 
-    return (rows.join(found, "host", "left").select("page_id", "url", "html", "main")
+    return (rows.join(found, "host", "left").select("page_id", "url", "html", "mains", "fixed")
             .mapInPandas(read, "page_id long, url string, text string"))
