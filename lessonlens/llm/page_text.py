@@ -44,7 +44,11 @@ _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies footer login menu modal nav navigation newsletter notice popup promo "
     "related share sidebar social sponsor sponsored subscribe widget".split())
+#: Elements that hold or structure an article. Their names say nothing about their text.
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_STRUCTURE = _HEADINGS | {"html", "body", "article", "main", "p"}
+#: A class such as ``no-sidebar`` describes the layout around the text, not the text.
+_LAYOUT = re.compile(r"(?:no|has|with|without)[-_]")
 _CONTAINERS = ("article", "main", "section", "div", "td", "body")
 #: Elements whose own text, with its headings, paragraphs and items, is one token.
 _BLOCKS = frozenset("html body article main section div ul ol dl table".split())
@@ -100,7 +104,9 @@ def is_aside(path: tuple[str, ...], by_words: bool = True) -> bool:
         name, _, rest = element.partition(".")
         if name in _ASIDE and not (name == "header" and in_article):
             return True
-        if by_words and rest and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", rest)):
+        if by_words and rest and name not in _STRUCTURE and any(
+                not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", own))
+                for own in rest.split(".") if not _LAYOUT.match(own)):
             return True
         in_article |= name in ("article", "main")
     return False
