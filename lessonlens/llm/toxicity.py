@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlens.llm.near_duplicates import shingle_sets
+from lessonlens.llm.near_duplicates import near_duplicates
 from lessonlens.llm.quality_model import labelled_sample
 from lessonlens.llm.storage import cut_lineage
 from lessonlens.llm.words import BYTE_KEYS, LOWER, blocks, find_words, mix, utf8
@@ -155,27 +155,16 @@ def train(text: np.ndarray, stem: np.ndarray, label: np.ndarray, stems: np.ndarr
     return Model(stems, weights, bias)
 
 
-def _smallest_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest hash of each text's word pairs, under three permutations."""
-    for batch in batches:
-        sets = [s if len(s) else np.zeros(1, np.uint64) for s in shingle_sets(batch.column(0), 2)]
-        smallest = [[int(mix(s + np.uint64(k)).min().view(np.int64)) for s in sets]
-                    for k in range(3)]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns, *(pa.array(x, pa.int64()) for x in smallest)],
-            names=["text", "label", "s0", "s1", "s2"])
-
-
 def _without_near_copies(rows: DataFrame) -> DataFrame:
-    """One of the texts that share a smallest word pair.
+    """One text of each label (``text``, ``label``) from every group of near duplicates.
 
     Else the words of a text with many copies would look like signs of its label.
     """
-    rows = rows.mapInArrow(_smallest_pairs, "text string, label int, s0 long, s1 long, s2 long")
-    for key in ("s0", "s1", "s2"):
-        rows = (rows.groupBy(key).agg(F.min(F.struct("text", "label", "s0", "s1", "s2"))
-                                      .alias("row")).select("row.*"))
-    return rows.select("text", "label")
+    rows = cut_lineage(rows.distinct().withColumn("doc_id", F.xxhash64("text")))
+    groups = near_duplicates(rows.select("doc_id", "text").dropDuplicates(["doc_id"]))
+    return (rows.join(groups.select("doc_id", "component_id"), "doc_id")
+            .groupBy("component_id", "label").agg(F.min_by("text", "doc_id").alias("text"))
+            .select("text", "label"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 10_000,

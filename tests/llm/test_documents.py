@@ -167,6 +167,17 @@ def test_models_learn_labels(spark, docs, no_docs, model, label, sign):
     assert model.score(docs, None).count() == docs.count()
 
 
+def test_only_near_copies_leave_the_toxicity_sample(spark):
+    # Texts made up for the test: all share one word pair, and the last ones nearly all words.
+    texts = [(f"a{i} b{i} of the c{i} d{i}", i % 2) for i in range(200)]
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = spark.createDataFrame(texts + [(f"{long} x{i}", int(i > 3)) for i in range(8)],
+                                 "text string, label int")
+    found = [tuple(r) for r in toxicity._without_near_copies(rows.union(rows)).collect()]
+    assert sorted(r for r in found if r[0][0] == "a") == sorted(texts)
+    assert sorted(label for text, label in found if text[0] == "w") == [0, 1]
+
+
 def test_flow_reroutes_shared_documents():
     # The shared pattern must serve b, as a can be served by its own documents.
     flow = mixing.route([10.0, 10.0], [["a", "b"], ["a"]], {"a": 10.0, "b": 10.0})
