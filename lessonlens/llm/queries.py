@@ -21,6 +21,7 @@ from lessonlens.llm import (
     page_text,
     quality_model,
     quality_rules as rules,
+    source_audit,
     toxicity,
 )
 from lessonlens.llm.storage import cut_lineage, table
@@ -128,3 +129,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = cut_lineage(table(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("id"), code_search.sign_code("embedding").alias("code")))
     return code_search.nearest_codes(codes, codes.filter(F.col("id") % 100 == 0), k=10)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between the sources of each language, and each source's typical terms."""
+    return source_audit.source_divergence(table(spark, data_dir, "documents"))
