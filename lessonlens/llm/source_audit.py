@@ -7,7 +7,8 @@ than words, so pattern matching and most shuffles handle the former only.
 
 from __future__ import annotations
 
-import string
+import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,12 +22,18 @@ from lessonlens.llm.storage import cut_lineage
 
 #: Letters A-Z, a-z and every character outside ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]"
 #: Rates are whole numbers of billionths.
 UNIT = 10**9
+#: ASCII characters that belong to no term; chunks are compared without those at their ends.
+NO_TERM = "".join(chr(c) for c in range(128) if not chr(c).isalpha())
 #: Text counted at a time in a task; a longer text is taken alone and whole.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
-CHUNKS = "chunk string, lang int, origin int, n long, docs long, low long, high long"
+#: What is known of a name (a chunk or term) in each group: the group, occurrences, documents
+#: (3 for more), first and last document. Five 64-bit numbers a group, packed into one value.
+NAMED = "name string, counts binary"
+FIELDS = 5
 
 
 class Origins(NamedTuple):
@@ -55,67 +62,148 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         at = to
 
 
+def _pack(names: pa.Array, first: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of NAMED: the groups of row i begin at ``first[i]``."""
+    data = np.column_stack(columns).astype("<i8")
+    bounds = (np.append(first, len(data)) * data.itemsize * FIELDS).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [names.cast(pa.string()), pa.BinaryArray.from_buffers(
+            pa.binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(data)])],
+        names=["name", "counts"])
+
+
+def _unpack(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The number of groups of each row, and all groups with their five numbers."""
+    column = rows.column("counts")
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[column.offset:column.offset + len(column) + 1]
+    values = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]].view("<i8").reshape(-1, FIELDS)
+    return np.diff(bounds) // (8 * FIELDS), values
+
+
 def _count_chunks(origins: Origins):
     number = {pair: i for i, pair in enumerate(origins.pairs)}
-    lang_of = np.repeat(np.arange(len(origins.langs)), np.diff(origins.first))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in _blocks(whole)):
             split = pc.ascii_split_whitespace(batch.column("text").cast(pa.large_string()))
             chunks = split.flatten().dictionary_encode()
-            names, codes = chunks.dictionary, chunks.indices.to_numpy()
-            if not len(codes):
-                continue
+            # Arrow garbles ascii_lower on slices, so it gets the dictionary, not the text.
+            cores = pc.ascii_trim(pc.ascii_lower(chunks.dictionary),
+                                  characters=NO_TERM).dictionary_encode()
+            names, codes = cores.dictionary, cores.indices.to_numpy()[chunks.indices.to_numpy()]
             doc = np.repeat(np.arange(batch.num_rows), pc.list_value_length(split).to_numpy())
-            held, n = np.unique(doc * len(names) + codes, return_counts=True)
+            some = (pc.binary_length(names).to_numpy() > 0)[codes]
+            if not some.any():
+                continue
+            held, n = np.unique(doc[some] * len(names) + codes[some], return_counts=True)
             doc, codes = np.divmod(held, len(names))
             origin = np.array([number[p] for p in zip(
                 batch.column("lang").to_pylist(), batch.column("source").to_pylist(),
                 strict=True)])[doc]
-            key = origin * len(names) + codes
+            key = codes * len(origins.pairs) + origin
             order = np.argsort(key, kind="stable")  # documents stay in order
             key, rows = key[order], batch.column("row").to_numpy()[doc[order]]
             start = np.flatnonzero(np.diff(key, prepend=-1))
             end = np.append(start[1:], len(key))
-            origin, codes = np.divmod(key[start], len(names))
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(codes)).cast(pa.string()),
-                 pa.array(lang_of[origin].astype(np.int32)), pa.array(origin.astype(np.int32)),
-                 pa.array(np.add.reduceat(n[order], start)), pa.array(end - start),
-                 pa.array(rows[start]), pa.array(rows[end - 1])],
-                names=["chunk", "lang", "origin", "n", "docs", "low", "high"])
+            codes, origin = np.divmod(key[start], len(origins.pairs))
+            first = np.flatnonzero(np.diff(codes, prepend=-1))
+            yield _pack(names.take(pa.array(codes[first])), first, origin,
+                        np.add.reduceat(n[order], start), np.minimum(end - start, 3),
+                        rows[start], rows[end - 1])
+        pa.default_memory_pool().release_unused()
     return count
 
 
+def _merge_equal(rows: pa.RecordBatch, groups: int) -> pa.RecordBatch:
+    """One row for each run of equal names.
+
+    Up to two documents the first and last name all of them, so a document that
+    holds a term in several chunks counts once.
+    """
+    names = rows.column("name")
+    new = np.append(True, pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False))
+    sizes, values = _unpack(rows)
+    origin, n, docs, low, high = values.T
+    key = np.repeat(np.cumsum(new) - 1, sizes) * groups + origin
+    order = np.argsort(key, kind="stable")
+    key, n, docs, low, high = (x[order] for x in (key, n, docs, low, high))
+    start = np.flatnonzero(np.diff(key, prepend=-1))
+    least, most = np.minimum.reduceat(low, start), np.maximum.reduceat(high, start)
+    a, b = (np.repeat(x, np.diff(np.append(start, len(key)))) for x in (least, most))
+    between = ((low > a) & (low < b)) | ((high > a) & (high < b))
+    found = 1 + (most > least) + np.logical_or.reduceat(between, start)
+    run, origin = np.divmod(key[start], groups)
+    return _pack(names.filter(pa.array(new)), np.flatnonzero(np.diff(run, prepend=-1)), origin,
+                 np.add.reduceat(n, start), np.maximum(np.maximum.reduceat(docs, start), found),
+                 least, most)
+
+
+def _cut_into_terms(chunks: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of ``chunks`` for each term in them; most chunks are a single term."""
+    names = chunks.column("name")
+    mixed = pc.match_substring_regex(names, NOT_TERM).to_numpy(zero_copy_only=False)
+    found = [(i, term, times) for i in np.flatnonzero(mixed)
+             for term, times in Counter(re.findall(TERM, names[i].as_py())).items()]
+    if not found:
+        return chunks.filter(pa.array(~mixed))
+    row, terms, times = zip(*found, strict=True)
+    sizes, values = _unpack(cut := chunks.take(pa.array(row)))
+    values = values.copy()
+    values[:, 1] *= np.repeat(times, sizes)
+    cut = _pack(pa.array(terms), np.cumsum(sizes) - sizes, *values.T)
+    return pa.concat_batches([chunks.filter(pa.array(~mixed)), cut])
+
+
+def _merged(rows: DataFrame, groups: int, then=lambda batch: batch) -> DataFrame:
+    """Rows of NAMED with one row for each name, each batch of them passed through ``then``."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # the name that the next batch may go on with
+        for batch in batches:
+            if batch.num_rows:
+                if last is not None:
+                    batch = pa.concat_batches([last, batch.cast(last.schema)])
+                merged = _merge_equal(batch, groups)
+                yield then(merged[:-1])
+                last = merged[-1:]
+        if last is not None:
+            yield then(last)
+    return rows.repartition("name").sortWithinPartitions("name").mapInArrow(merge, NAMED)
+
+
+def _keep_common(origins: Origins, min_docs: int):
+    lang_of = np.repeat(np.arange(len(origins.langs)), np.diff(origins.first))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if b.num_rows):
+            sizes, values = _unpack(batch)
+            origin, n, docs = values.T[:3]
+            key = np.repeat(np.arange(batch.num_rows), sizes) * len(origins.langs) + lang_of[origin]
+            start = np.flatnonzero(np.diff(key, prepend=-1))
+            size = np.diff(np.append(start, len(key)))
+            kept = np.add.reduceat(docs, start) >= min_docs
+            own = np.repeat(kept, size)
+            row, lang = np.divmod(key[start[kept]], len(origins.langs))
+            bounds = pa.array(np.append(0, np.cumsum(size[kept])).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("name").take(pa.array(row)), pa.array(lang.astype(np.int32)),
+                 *(pa.ListArray.from_arrays(bounds, pa.array(x[own])) for x in (origin, n))],
+                names=["term", "lang", "origins", "counts"])
+    return keep
+
+
 def _kept_terms(docs: DataFrame, origins: Origins, min_docs: int) -> DataFrame:
     """Terms in at least ``min_docs`` (3 at most) documents of a language, with their counts.
 
-    A chunk's row per group carries its number of documents and the first and
-    last of them. Up to two documents these name all, so documents that hold a
-    term in several chunks count once; beyond two, the number alone decides.
+    Counts are shuffled twice, as one row for each distinct name of a block of
+    text or partition: by chunk, so that each chunk is cut into terms once, and by term.
     """
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    chunks = numbered.mapInArrow(_count_chunks(origins), CHUNKS).groupBy(
-        "chunk", "lang", "origin").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"),
-        F.min("low").alias("low"), F.max("high").alias("high"))
-    distinct = chunks.groupBy("chunk").agg(F.collect_list(
-        F.struct("lang", "origin", "n", "docs", "low", "high")).alias("held"))
-    lower = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
-    terms = (distinct.select(F.regexp_extract_all(lower, F.lit(f"({TERM})"), 1).alias("all"), "held")
-             .select(F.explode(F.array_distinct("all")).alias("term"), "all", "held")
-             .select("term", F.size(F.filter("all", lambda t: t == F.col("term"))).alias("times"),
-                     F.inline("held")))
-    known = terms.select(
-        "term", "lang", "origin", "docs", (F.col("n") * F.col("times")).alias("n"),
-        F.posexplode(F.array_distinct(F.array("low", "high"))).alias("place", "doc"))
-    counts = known.groupBy("term", "lang", "origin").agg(
-        F.sum(F.when(F.col("place") == 0, F.col("n"))).alias("n"),
-        F.greatest(F.max("docs"), F.count_distinct("doc")).alias("docs"))
-    return (counts.groupBy("term", "lang").agg(
-        F.sum("docs").alias("docs"), F.collect_list("origin").alias("origins"),
-        F.collect_list("n").alias("counts"))
-        .filter(F.col("docs") >= min_docs).drop("docs"))
+    terms = _merged(numbered.mapInArrow(_count_chunks(origins), NAMED), len(origins.pairs),
+                    _cut_into_terms)
+    return _merged(terms, len(origins.pairs)).mapInArrow(
+        _keep_common(origins, min_docs),
+        "term string, lang int, origins array<long>, counts array<long>")
 
 
 def rate(count: np.ndarray, total: np.ndarray) -> np.ndarray:

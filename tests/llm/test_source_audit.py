@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from lessonlens.llm import source_audit
 from tests.support import data_dir
@@ -76,6 +77,27 @@ def test_an_empty_table_has_no_rows(spark):
     assert audited(spark.createDataFrame([], SCHEMA)) == []
 
 
+def test_counts_do_not_depend_on_the_size_of_blocks(monkeypatch):
+    texts = [f"Été mot{i % 7}x A-b{i % 3}y, {'long ' * (i % 50)}" for i in range(300)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["fr"] * 300, "source": ["a"] * 300,
+                                        "row": list(range(300))})
+    origins = source_audit.Origins([("fr", "a")], ["fr"], [0, 1])
+
+    def counted():
+        found = Counter()
+        for b in source_audit._count_chunks(origins)(iter([batch])):
+            sizes, values = source_audit._unpack(b)
+            for name, n in zip(np.repeat(b.column("name").to_pylist(), sizes), values[:, 1],
+                               strict=True):
+                found[str(name)] += n
+        return found
+
+    whole = counted()
+    monkeypatch.setattr(source_audit, "BLOCK_BYTES", 500)
+    assert counted() == whole == Counter(
+        w.strip(",").replace("A", "a") for t in texts for w in t.split())
+
+
 def test_rates_are_exact_for_large_counts():
     counts = [0, 1, 7, 10**12 + 3, 3 * 10**15]
     totals = [1, 3, 7, 3 * 10**12 + 1, 3 * 10**15 + 11]
