@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lessonlens.llm import (
     chat_views,
     code_search,
+    collocations,
     language_id,
     mixing,
     near_duplicates as duplicates,
@@ -131,6 +132,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_search.nearest_codes(codes, codes.filter(F.col("id") % 100 == 0), k=10)
 
 
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance between the sources of each language, and each source's typical terms."""
     return source_audit.source_divergence(table(spark, data_dir, "documents"))
