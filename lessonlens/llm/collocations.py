@@ -54,7 +54,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
     for batch in batches:
         data, offsets = words.utf8(batch.column("text"))
         langs = batch.column("lang").dictionary_encode()
-        for at, to, block, bounds in words.blocks(data, offsets, 4 << 20):
+        for at, to, block, bounds in words.blocks(data, offsets, 2 << 20):
             block = words.LOWER[block]
             found = words.find_words(block, bounds, BELONGS)
             if not len(found.start):
@@ -68,6 +68,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
             joined = np.append((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), False)
             yield Tokens(names.dictionary, names.indices.to_numpy(), langs.dictionary,
                          langs.indices.to_numpy()[text].astype(np.int64), joined)
+        pa.default_memory_pool().release_unused()
 
 
 def _rows(langs: pa.Array, lang: np.ndarray, **columns) -> pa.RecordBatch:
