@@ -16,6 +16,7 @@ from lessonlens.llm import (
     code_search,
     collocations,
     language_id,
+    language_model,
     mixing,
     near_duplicates as duplicates,
     packing,
@@ -137,6 +138,17 @@ def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return collocations.collocations(table(spark, data_dir, "documents"))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(5, 1)
+    train = docs.filter(~held_out)
+    counts = language_model.count_words(train)
+    scored = language_model.score(docs, language_model.fit(train, counts), counts)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance between the sources of each language, and each source's typical terms."""
     return source_audit.source_divergence(table(spark, data_dir, "documents"))
