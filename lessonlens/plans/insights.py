@@ -7,19 +7,30 @@ each one; the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens import codes
 from lessonlens.functions.rates import percent_rate, percent_rate_sql
-from lessonlens.operators import engagement, feedback, grading
+from lessonlens.operators import ability, engagement, feedback, grading
 from lessonlens.operators.base import QUESTION_WITH_TYPE, attach_per_course, count_as
 from lessonlens.plans.model import LessonMetrics
 from lessonlens.plans.reports import PERSONAL_DEVELOPMENT_SQL
+from lessonlens.session import checkpoint_root
 from lessonlens.sinks.reports import DEVELOPMENT_KEY
 from lessonlens.sources.tables import development_history, lesson_records
 
 
+def scored_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final answers to issued objective questions, with their score ``x`` (1 or 0)."""
+    keyed = LessonMetrics(lesson_records(spark, data_dir)).issued_with_key
+    return (keyed.filter(F.col("question_type").isin(list(codes.OBJECTIVE_TYPES)))
+            .select(*QUESTION_WITH_TYPE, "student_id",
+                    F.col("answer").eqNullSafe(F.col("right_answer")).cast("long").alias("x")))
+
+
 def question_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard each objective question is, and how well it tells students apart.
 
@@ -28,10 +39,7 @@ def question_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rest of the lesson; null where either does not vary. The correlation comes
     from whole-number sums, so it does not depend on the order of rows.
     """
-    keyed = LessonMetrics(lesson_records(spark, data_dir)).issued_with_key
-    scored = (keyed.filter(F.col("question_type").isin(list(codes.OBJECTIVE_TYPES)))
-              .select(*QUESTION_WITH_TYPE, "student_id",
-                      F.col("answer").eqNullSafe(F.col("right_answer")).cast("long").alias("x")))
+    scored = scored_answers(spark, data_dir)
     own = Window.partitionBy("course_id", "student_id")
     rest = scored.withColumn("y", F.sum("x").over(own) - F.col("x"))
     sums = rest.groupBy(*QUESTION_WITH_TYPE).agg(
@@ -66,6 +74,23 @@ FROM rest GROUP BY {_QUESTION}
 """
 
 
+def student_ability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's chance, in percent, at a question of average difficulty.
+
+    Students and questions of all lessons are estimated together, so a student
+    who met hard questions is not rated below one who met easy ones. The
+    difficulties are saved under the checkpoint folder and the abilities come
+    from the same run.
+    """
+    found = ability.estimate(scored_answers(spark, data_dir), "student_id", QUESTION_WITH_TYPE)
+    place = f"{checkpoint_root(spark)}/student-ability/{uuid.uuid4().hex}"
+    found.questions.write.parquet(f"{place}/question_difficulty")
+    return found.students.select(
+        "student_id", F.col("answers").cast("int").alias("answers"),
+        F.col("correct").cast("int").alias("correct"),
+        F.round(100 / (1 + F.exp(-F.col("ability"))), 6).alias("expected_rate"))
+
+
 def student_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student over all lessons attended: engagement, accuracy and mean self mark.
 

@@ -16,7 +16,9 @@ instance through the job config's ``spark_conf``.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,3 +66,16 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
         sc.setCheckpointDir(fallback)
         root = sc.getCheckpointDir() or fallback
     return root.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and go on from those files.
+
+    A single-machine session without a configured folder gets a temporary one.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        local = sc.master.startswith("local") and not sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lessonlens-checkpoints-") if local
+                            else checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
