@@ -6,6 +6,8 @@ Each function takes a session and the folder holding ``lesson_dumps``,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from lessonlens.functions.dates import day_partition
 from lessonlens.operators import sketches
 from lessonlens.plans.model import LessonMetrics
 from lessonlens.plans.reports import personal_development
+from lessonlens.session import checkpoint_root
+from lessonlens.sinks.archive import LessonArchive
 from lessonlens.sinks.reports import DEVELOPMENT_KEY, keyed_merge, plain_append
 from lessonlens.sources import dumps, messages
 from lessonlens.sources.tables import (
@@ -88,3 +92,11 @@ def approx_roster_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def focus_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     m = LessonMetrics(lesson_records(spark, data_dir))
     return sketches.focus_rate_quantiles(m.student_focus_rate)
+
+
+def lesson_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all dump lines under the checkpoint folder; what the written archive holds."""
+    archive = LessonArchive(f"{checkpoint_root(spark)}/lesson-archive/{uuid.uuid4().hex}",
+                            keep=["line_id"])
+    archive.add(lesson_dumps(spark, data_dir), "dumps")
+    return archive.contents(spark)
