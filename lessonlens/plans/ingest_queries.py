@@ -17,15 +17,18 @@ from lessonlens.plans.model import LessonMetrics
 from lessonlens.plans.reports import personal_development
 from lessonlens.session import checkpoint_root
 from lessonlens.sinks.archive import LessonArchive
-from lessonlens.sinks.reports import DEVELOPMENT_KEY, keyed_merge, plain_append
+from lessonlens.sinks.reports import DEVELOPMENT_KEY, FileReportSink, rows_to_add
 from lessonlens.sources import dumps, messages
 from lessonlens.sources.tables import (
+    DEVELOPMENT_SCHEMA,
     development_history,
     dump_notices,
     lesson_dumps,
     lesson_records,
 )
-from lessonlens.streaming.backfill import backfill_growth_records
+from lessonlens.streaming.backfill import run_backfill
+
+GROWTH_REPORT = "tb_personal_development"
 
 
 def valid_session_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,20 +71,37 @@ def multi_queue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.multi_queue_ingest(dump_notices(spark, data_dir)).select("message_id", "queue")
 
 
+def _new_table(spark: SparkSession) -> FileReportSink:
+    return FileReportSink(f"{checkpoint_root(spark)}/growth-records/{uuid.uuid4().hex}")
+
+
+def _written(spark: SparkSession, batches: list[DataFrame]) -> DataFrame:
+    """Append batches to a new growth-record report table under the checkpoint folder; read it."""
+    sink = _new_table(spark)
+    for number, batch in enumerate(batches):
+        sink.append(GROWTH_REPORT, batch, number)
+    return sink.read(spark, GROWTH_REPORT, DEVELOPMENT_SCHEMA).drop("batch_id")
+
+
 def backfill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backfill_growth_records(lesson_dumps(spark, data_dir)).growth_records
+    """Count archived lines and append their growth records; the report table afterwards."""
+    sink = _new_table(spark)
+    run_backfill(lesson_dumps(spark, data_dir), sink, GROWTH_REPORT)
+    return sink.read(spark, GROWTH_REPORT, DEVELOPMENT_SCHEMA).drop("batch_id")
 
 
 def report_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    new = personal_development(lesson_records(spark, data_dir))
-    return plain_append(development_history(spark, data_dir), new)
+    """The growth-record report table after a plain append of new records."""
+    history = development_history(spark, data_dir)
+    return _written(spark, [history, personal_development(lesson_records(spark, data_dir))])
 
 
 def keyed_development_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    new = personal_development(lesson_records(spark, data_dir))
-    merged = keyed_merge(development_history(spark, data_dir), new, DEVELOPMENT_KEY)
-    return merged.select("v_tid", "ui_student_id", "v_subject_name", "dt_create_time",
-                         "v_json", "dt_modify_time")
+    """The growth-record report table after appending the records with a new key."""
+    history = development_history(spark, data_dir)
+    new = rows_to_add(history, personal_development(lesson_records(spark, data_dir)), DEVELOPMENT_KEY)
+    return _written(spark, [history, new]).select(
+        "v_tid", "ui_student_id", "v_subject_name", "dt_create_time", "v_json", "dt_modify_time")
 
 
 def approx_roster_size(spark: SparkSession, data_dir: str) -> DataFrame:

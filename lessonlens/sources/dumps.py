@@ -89,6 +89,16 @@ def valid_session_filter(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.filter(F.col(line_col).contains(codes.LOGIN))
 
 
+def is_one_value(text: Column) -> Column:
+    """False for a text that leaves a JSON array it is put into and adds to what is around it.
+
+    Such a text may complete one wrapper, but not a list in a list as well. It
+    needs a bracket, so most rows are not read again.
+    """
+    nested = F.json_array_length(F.concat(F.lit("[["), text, F.lit("]]")))
+    return F.when(F.contains(text, F.lit("]")), F.coalesce(nested == 1, F.lit(False))).otherwise(True)
+
+
 def _parsed_object(text: Column, schema: str) -> Column:
     """The one JSON object that ``text`` holds, or null if it holds anything else.
 
@@ -100,7 +110,8 @@ def _parsed_object(text: Column, schema: str) -> Column:
     whole = F.from_json(F.concat(F.lit('{"d":['), text, F.lit('],"end":1}')),
                         f"struct<d: array<{schema}>, end: int, {CORRUPT}: string>", JSON_OPTIONS)
     return F.transform(F.array(whole), lambda w: F.when(
-        w[CORRUPT].isNull() & (w["end"] == 1) & (F.size(w["d"]) == 1), w["d"][0]))[0]
+        w[CORRUPT].isNull() & (w["end"] == 1) & (F.size(w["d"]) == 1) & is_one_value(text),
+        w["d"][0]))[0]
 
 
 NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -118,7 +129,7 @@ def _row_ok(r: Column) -> Column:
 
 
 def _block_ok(b: Column) -> Column:
-    return b.isNotNull() & F.forall(F.coalesce(b["rows"], F.array()), _row_ok)
+    return b["whole"] & F.forall(F.coalesce(b["rows"], F.array()), _row_ok)
 
 
 def parse_envelopes(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -130,14 +141,19 @@ def parse_envelopes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     a number or numeric text. Lines are parsed where they are read; repartition
     an input of a few large files first if it should use more cores.
     """
-    def shaped(block: Column) -> Column:
+    def shaped(found: Column) -> Column:
+        block = found["block"]
         rows = F.transform(block["RecordList"], lambda r: _parsed_object(r, ROW_SCHEMA))
-        return F.when(block.isNotNull(), F.struct(
-            block["fStr_TableName"].alias("table_name"),
-            block["RecordList"].isNotNull().alias("has_rows"), rows.alias("rows")))
-
-    blocks = F.transform(F.transform("_env.RecordList", lambda b: _parsed_object(b, BLOCK_SCHEMA)),
-                         shaped)
+        # A block whose rows are no list is not parsed, but has a name all the same.
+        name = F.when(block.isNull() & (F.json_array_length(
+            F.concat(F.lit("["), found["text"], F.lit("]"))) == 1),
+            F.get_json_object(found["text"], "$.fStr_TableName")).otherwise(block["fStr_TableName"])
+        return F.struct(name.alias("table_name"), block.isNotNull().alias("whole"),
+                        F.coalesce(block["RecordList"].isNotNull(), F.lit(False)).alias("has_rows"),
+                        rows.alias("rows"))
+
+    blocks = F.transform(F.transform("_env.RecordList", lambda b: F.struct(
+        b.alias("text"), _parsed_object(b, BLOCK_SCHEMA).alias("block"))), shaped)
     envelope_ok = F.col("_env").isNotNull() & F.col("_env.RecordList").isNotNull()
     return (lines.withColumn("_env", _parsed_object(F.col(line_col), ENVELOPE_SCHEMA))
             .withColumn("_blocks", F.when(envelope_ok, blocks))

@@ -171,3 +171,19 @@ def test_only_lines_of_one_strict_json_object_are_flattened(spark):
 def test_streaming_lines_can_be_flattened(spark, tmp_path):
     stream = spark.readStream.text(str(tmp_path)).withColumnRenamed("value", "line")
     assert dumps.flatten(stream).records.isStreaming
+
+
+def test_text_after_a_line_makes_it_invalid(spark):
+    good = '{"RecordList":[{"fStr_TableName":"t","RecordList":[{"fStr_CourseID":"a]b"}]}]}'
+    tails = ["", '],"q":[1', "]],[[1", ",{}", "]]", '],"end":1}', " "]
+    lines = spark.createDataFrame([(i, good + t) for i, t in enumerate(tails)], "line_id int, line string")
+    assert sorted(r.line_id for r in dumps.flatten(lines, keep=["line_id"]).records.collect()) == [0, 6]
+
+
+def test_blocks_without_a_row_list_keep_their_names(spark):
+    line = ('{"RecordList":[{"fStr_TableName":"a","RecordList":"text"},{"fStr_TableName":"b",'
+            '"RecordList":{"x":1}},{"fStr_TableName":"c","RecordList":[]},{"fStr_TableName":"d"},7]}')
+    lines = spark.createDataFrame([(line,)], "line string")
+    assert [tuple(r) for r in dumps.envelope_unnest(lines).orderBy("block_no").collect()] == [
+        (0, "a", None), (1, "b", None), (2, "c", 0), (3, "d", None), (4, None, None)]
+    assert dumps.flatten(lines).records.isEmpty() and dumps.flatten(lines).quarantined.count() == 1
