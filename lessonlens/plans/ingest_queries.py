@@ -18,7 +18,7 @@ from lessonlens.plans.reports import personal_development
 from lessonlens.session import checkpoint_root
 from lessonlens.sinks.archive import LessonArchive
 from lessonlens.sinks.reports import DEVELOPMENT_KEY, FileReportSink, rows_to_add
-from lessonlens.sources import dumps, messages
+from lessonlens.sources import drift, dumps, messages
 from lessonlens.sources.tables import (
     DEVELOPMENT_SCHEMA,
     development_history,
@@ -120,3 +120,8 @@ def lesson_archive(spark: SparkSession, data_dir: str) -> DataFrame:
                             keep=["line_id"])
     archive.add(lesson_dumps(spark, data_dir), "dumps")
     return archive.contents(spark)
+
+
+def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown fields and changed types in all dump lines, per table."""
+    return drift.field_drift(lesson_dumps(spark, data_dir))
