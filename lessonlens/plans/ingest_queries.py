@@ -15,7 +15,7 @@ from lessonlens.functions.dates import day_partition
 from lessonlens.operators import sketches
 from lessonlens.plans.model import LessonMetrics
 from lessonlens.plans.reports import personal_development
-from lessonlens.session import checkpoint_root
+from lessonlens.session import shared_folder
 from lessonlens.sinks.archive import LessonArchive
 from lessonlens.sinks.reports import DEVELOPMENT_KEY, FileReportSink, rows_to_add
 from lessonlens.sources import drift, dumps, messages
@@ -72,7 +72,7 @@ def multi_queue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_table(spark: SparkSession) -> FileReportSink:
-    return FileReportSink(f"{checkpoint_root(spark)}/growth-records/{uuid.uuid4().hex}")
+    return FileReportSink(f"{shared_folder(spark)}/growth-records/{uuid.uuid4().hex}")
 
 
 def _written(spark: SparkSession, batches: list[DataFrame]) -> DataFrame:
@@ -116,7 +116,7 @@ def focus_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lesson_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all dump lines under the checkpoint folder; what the written archive holds."""
-    archive = LessonArchive(f"{checkpoint_root(spark)}/lesson-archive/{uuid.uuid4().hex}",
+    archive = LessonArchive(f"{shared_folder(spark)}/lesson-archive/{uuid.uuid4().hex}",
                             keep=["line_id"])
     archive.add(lesson_dumps(spark, data_dir), "dumps")
     return archive.contents(spark)

@@ -18,7 +18,7 @@ from lessonlens.operators import ability, engagement, feedback, grading
 from lessonlens.operators.base import QUESTION_WITH_TYPE, attach_per_course, count_as
 from lessonlens.plans.model import LessonMetrics
 from lessonlens.plans.reports import PERSONAL_DEVELOPMENT_SQL
-from lessonlens.session import checkpoint_root
+from lessonlens.session import shared_folder
 from lessonlens.sinks.reports import DEVELOPMENT_KEY
 from lessonlens.sources.tables import development_history, lesson_records
 
@@ -83,7 +83,7 @@ def student_ability(spark: SparkSession, data_dir: str) -> DataFrame:
     from the same run.
     """
     found = ability.estimate(scored_answers(spark, data_dir), "student_id", QUESTION_WITH_TYPE)
-    place = f"{checkpoint_root(spark)}/student-ability/{uuid.uuid4().hex}"
+    place = f"{shared_folder(spark)}/student-ability/{uuid.uuid4().hex}"
     found.questions.write.parquet(f"{place}/question_difficulty")
     return found.students.select(
         "student_id", F.col("answers").cast("int").alias("answers"),

@@ -68,14 +68,18 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
     return root.rstrip("/")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and go on from those files.
+def shared_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a local session without one gets a temporary folder."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local[") and not (
+            sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
+        return ensure_checkpoint_root(spark, tempfile.mkdtemp(prefix="lessonlens-checkpoints-"))
+    return checkpoint_root(spark)
 
-    A single-machine session without a configured folder gets a temporary one.
-    """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        local = sc.master.startswith("local") and not sc.getConf().get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lessonlens-checkpoints-") if local
-                            else checkpoint_root(df.sparkSession))
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from those files."""
+    root = shared_folder(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
