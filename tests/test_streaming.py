@@ -156,3 +156,20 @@ def test_persisted_aggregates_are_released(spark):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() > before
     m.release()
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_small_batches_are_taken_in_together(spark, tmp_path):
+    src = str(tmp_path / "in")
+    for i, name in enumerate("gfedcba"):  # the last four files have the same time
+        write_file(src, f"{name}.json", ["x"] * (i + 1), mtime=1000 + 10 * min(i, 3))
+    out = FileReportSink(str(tmp_path / "out"))
+    q = jobs.start_bounded_intake(spark, src, str(tmp_path / "ck"), out, files_per_batch=2)
+    q.awaitTermination()
+    assert q.lastProgress["batchId"] == 0
+    got = sorted(tuple(r) for r in out.read(spark, "intake_batches")
+                 .select("batch_id", "files", "lines").collect())
+    assert got == [(0, 2, 3), (1, 2, 10), (2, 2, 11), (3, 1, 4)]
+    write_file(src, "h.json", ["x"], mtime=2000)
+    jobs.start_bounded_intake(spark, src, str(tmp_path / "ck"), out, 2).awaitTermination()
+    last = out.read(spark, "intake_batches").filter("batch_id > 3").collect()
+    assert [(r.batch_id, r.files, r.lines) for r in last] == [(4, 1, 1)]
