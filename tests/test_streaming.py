@@ -173,3 +173,30 @@ def test_small_batches_are_taken_in_together(spark, tmp_path):
     jobs.start_bounded_intake(spark, src, str(tmp_path / "ck"), out, 2).awaitTermination()
     last = out.read(spark, "intake_batches").filter("batch_id > 3").collect()
     assert [(r.batch_id, r.files, r.lines) for r in last] == [(4, 1, 1)]
+
+
+def test_batches_taken_in_together_are_reported_apart(spark, tmp_path):
+    class FailsOnce(FileReportSink):
+        def append(self, table, df, batch_id):
+            if table == "tb_student" and batch_id == 1:
+                raise RuntimeError("made-up sink failure")
+            super().append(table, df, batch_id)
+
+    src = str(tmp_path / "in")
+    for i in range(3):  # the same lesson in each, and growth records without a lesson
+        growth = [{**r, "course_id": None} for r in other_lesson()[1:]]
+        write_file(src, f"{i}.json", [envelope_line(_rows()), envelope_line(other_lesson() + growth)],
+                   mtime=1000 + i)
+    out = FailsOnce(str(tmp_path / "reports"))
+    letters = DeadLetterSink(str(tmp_path / "dead"), "app", "test")
+    job = jobs.LessonJob(sink=out, dead_letters=letters, on_error=jobs.ON_ERROR_QUARANTINE)
+    q = jobs.start_lesson_stream(spark, src, str(tmp_path / "ck"), job, {"availableNow": True}, 1)
+    q.awaitTermination()
+    assert q.lastProgress["batchId"] == 0
+    teach = out.read(spark, "tb_teach", TEACH_SCHEMA).filter("v_tid = 'c1'").collect()
+    assert sorted((r.batch_id, tuple(r)[:-1]) for r in teach) == [(i, EXPECTED_TEACH) for i in range(3)]
+    growth = out.read(spark, "tb_personal_development").filter("v_subject_name = 'art'").collect()
+    assert sorted((r.batch_id, r.v_tid or "") for r in growth) == [
+        (i, c) for i in range(3) for c in ("", "c2")]
+    assert {r.batch_id for r in out.read(spark, "tb_student").collect()} == {0, 2}
+    assert [r.batch_id for r in letters.read(spark).collect()] == [1, 1]
