@@ -173,6 +173,11 @@ def test_small_batches_are_taken_in_together(spark, tmp_path):
     jobs.start_bounded_intake(spark, src, str(tmp_path / "ck"), out, 2).awaitTermination()
     last = out.read(spark, "intake_batches").filter("batch_id > 3").collect()
     assert [(r.batch_id, r.files, r.lines) for r in last] == [(4, 1, 1)]
+    q = jobs.start_intake_counts(spark, src, str(tmp_path / "ck2"), out, files_per_batch=2)
+    q.awaitTermination()
+    assert q.lastProgress["batchId"] == 0
+    assert sorted((r.batch_id, r.records) for r in out.read(spark, "intake_counts").collect()) == [
+        (0, 3), (1, 10), (2, 11), (3, 5)]
 
 
 def test_batches_taken_in_together_are_reported_apart(spark, tmp_path):
