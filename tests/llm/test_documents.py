@@ -6,7 +6,9 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from lessonlens.llm import (language_id, mixing, near_duplicates, packing, quality_model,
@@ -118,6 +120,21 @@ def test_packed_pieces_restore_every_document(docs, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, TOKENIZER)).isEmpty()
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizers")
+def test_words_are_encoded_as_in_their_text_and_remembered_over_tasks():
+    text = "don't it's, word word, word,'s été, über.%%% naïve_x a\u0301b ß! <| x1,2 'tis\u00a0so ÷a ÿ~^` Été"
+    with open(TOKENIZER, encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    # A task gets such a copy of the function.
+    task = cloudpickle.loads(cloudpickle.dumps(packing._encode(tokenizer_json, 4096)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text.encode(), text[:60].encode()]})
+    found = [ids for b in task(iter([batch])) for ids in b.column("ids").to_pylist()]
+    encode = Tokenizer.from_file(TOKENIZER).encode
+    assert found == [np.array([*encode(t, add_special_tokens=False).ids, 2], "<u4").tobytes()
+                     for t in (text, text[:60])]
+    assert len(packing._known[tokenizer_json]) > 10
+
+
 def test_packing_plan_fills_sequences():
     rng = np.random.default_rng(1)
     lengths, counts = np.unique(np.minimum(4096, rng.lognormal(6, 1, 50_000).astype(int) + 1),
