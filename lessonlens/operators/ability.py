@@ -5,7 +5,8 @@ probability 1 / (1 + exp(d - t)). The estimate maximises the likelihood of all
 answers less half the sum of all t^2 and d^2, which has one maximum.
 
 Each round improves all difficulties and then all abilities by a Newton step, as
-grouped sums over the answers. Information passes between lessons only through
+grouped sums over the answers, in which students and questions are numbers, because
+every round shuffles all answers and keys of many texts are long. Information passes between lessons only through
 students who attended both, so plain rounds can be slow to agree; each new
 start is therefore the best mix of the last rounds' results (Anderson
 acceleration), found from a few sums over all students.
@@ -51,12 +52,20 @@ def estimate(answers: DataFrame, student: str, question: Sequence[str],
     sums over all students reach the driver.
     """
     # Keys are wrapped, so that nulls in them meet in joins.
-    data = cut_lineage(answers.select(F.struct(student).alias("s"), F.struct(*question).alias("q"),
+    named = cut_lineage(answers.select(F.struct(student).alias("s"), F.struct(*question).alias("q"),
                                       F.col("x").cast("long").alias("x")))
 
-    def counted(key: str, value: str) -> DataFrame:
-        return data.groupBy(key).agg(F.count("*").alias("answers"), F.sum("x").alias("correct"),
-                                     F.lit(0.0).alias(value))
+    def numbered(key: str) -> DataFrame:
+        counts = named.groupBy(key).agg(F.count("*").alias("answers"), F.sum("x").alias("correct"))
+        return cut_lineage(counts.select(F.col(key).alias("name"), "answers", "correct",
+                                         F.monotonically_increasing_id().alias(key)))
+
+    all_students, all_questions = numbered("s"), numbered("q")
+    data = cut_lineage(
+        named.withColumnsRenamed({"s": "student", "q": "question"})
+        .join(all_students.select("s", F.col("name").alias("student")), "student")
+        .join(all_questions.select("q", F.col("name").alias("question")), "question")
+        .select("s", "q", "x"))
 
     def improved(key: str, value: str, table: DataFrame, other: DataFrame, sign: int) -> DataFrame:
         """``table`` after one Newton step of its values, the other side's being fixed."""
@@ -67,9 +76,9 @@ def estimate(answers: DataFrame, student: str, question: Sequence[str],
         step = (sign * F.col("gain") - F.col(value)) / (F.col("curve") + 1)
         return table.join(sums, key).withColumn("next", F.col(value) + step).drop("gain", "curve")
 
-    students = cut_lineage(counted("s", "t").withColumn("past", F.expr(
-        "cast(array() as array<struct<t: double, next: double>>)")))
-    questions = cut_lineage(counted("q", "d"))
+    students = all_students.select("s", F.lit(0.0).alias("t"), F.expr(
+        "cast(array() as array<struct<t: double, next: double>>)").alias("past"))
+    questions = all_questions.select("q", F.lit(0.0).alias("d"))
     for done in range(1, most_rounds + 1):
         questions = cut_lineage(
             improved("q", "d", questions, students.select("s", "t"), -1)
@@ -91,5 +100,8 @@ def estimate(answers: DataFrame, student: str, question: Sequence[str],
         students = moved.withColumn("t", start).drop("next")
     else:
         raise RuntimeError(f"abilities did not settle in {most_rounds} rounds")
-    return Estimate(students.select("s.*", "answers", "correct", F.col("t").alias("ability")),
-                    questions.select("q.*", "answers", "correct", F.col("d").alias("difficulty")))
+    return Estimate(
+        all_students.join(students, "s").select("name.*", "answers", "correct",
+                                                F.col("t").alias("ability")),
+        all_questions.join(questions, "q").select("name.*", "answers", "correct",
+                                                  F.col("d").alias("difficulty")))

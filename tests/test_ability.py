@@ -53,3 +53,14 @@ def test_lesson_students_are_within_the_allowed_error(spark):
 def test_no_answers_give_no_students(spark):
     found = ability.estimate(spark.createDataFrame([], SCHEMA), "student", ["lesson", "no"])
     assert found.students.count() == found.questions.count() == 0
+
+
+def test_rounds_shuffle_numbers_and_not_the_texts_of_keys(spark, monkeypatch):
+    seen = []
+    cut = ability.cut_lineage
+    monkeypatch.setattr(ability, "cut_lineage", lambda df: seen.append(df.schema) or cut(df))
+    rows = [("long key of a student " * 9, "lesson", 1, 1), (None, "lesson", 1, 0)]
+    found = ability.estimate(spark.createDataFrame(rows, SCHEMA), "student", ["lesson", "no"])
+    rounds = [s for s in seen if {"d", "past"} & set(s.names)]
+    assert rounds and not any("string" in s.simpleString() for s in rounds)
+    assert {r.student for r in found.students.collect()} == {rows[0][0], None}
