@@ -6,6 +6,7 @@ import os
 from lessonlens.plans.model import LessonMetrics
 from lessonlens.plans.reports import CLASS_SUMMARY_COLUMNS
 from lessonlens.sinks.reports import DeadLetterSink, FileReportSink
+from lessonlens.sources.dumps import read_dump_lines
 from lessonlens.streaming import jobs
 from tests.envelopes import envelope_line, write_file
 from tests.golden import EXPECTED_TEACH, _rows, golden_records
@@ -205,3 +206,13 @@ def test_batches_taken_in_together_are_reported_apart(spark, tmp_path):
         (i, c) for i in range(3) for c in ("", "c2")]
     assert {r.batch_id for r in out.read(spark, "tb_student").collect()} == {0, 2}
     assert [r.batch_id for r in letters.read(spark).collect()] == [1, 1]
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    files = [str(tmp_path / f"{i}.json") for i in range(400)]
+    for i, name in enumerate(files):
+        with open(name, "w", encoding="utf-8") as f:
+            f.write(f"line {i}\n")
+    for lines in (read_dump_lines(spark, files),):
+        assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+        assert {r.line for r in lines.collect()} == {f"line {i}" for i in range(400)}
