@@ -7,6 +7,7 @@ from lessonlens.plans.model import LessonMetrics
 from lessonlens.plans.reports import CLASS_SUMMARY_COLUMNS
 from lessonlens.sinks.reports import DeadLetterSink, FileReportSink
 from lessonlens.sources.dumps import read_dump_lines
+from lessonlens.sources.messages import read_lines
 from lessonlens.streaming import jobs
 from tests.envelopes import envelope_line, write_file
 from tests.golden import EXPECTED_TEACH, _rows, golden_records
@@ -213,6 +214,6 @@ def test_a_task_reads_many_small_files(spark, tmp_path):
     for i, name in enumerate(files):
         with open(name, "w", encoding="utf-8") as f:
             f.write(f"line {i}\n")
-    for lines in (read_dump_lines(spark, files),):
+    for lines in (read_dump_lines(spark, files), read_lines(spark, files)):
         assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
         assert {r.line for r in lines.collect()} == {f"line {i}" for i in range(400)}
